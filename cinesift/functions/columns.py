@@ -20,8 +20,11 @@ MAX_GENRE_LEN = 50
 # Token pattern of the full-text index: maximal runs of Unicode letters and numbers.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
-# A text made only of Unicode white space (the White_Space property), or empty.
-BLANK_PATTERN = r"^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$"
+# One Unicode white-space character (the White_Space property).
+WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# A text made only of Unicode white space, or empty.
+BLANK_PATTERN = "^" + WHITE_SPACE + "*$"
 
 
 def col_(c: str | Column) -> Column:
