@@ -1,0 +1,140 @@
+"""Text embeddings computed inside Spark tasks.
+
+The encoder runs in an iterator Pandas UDF: Arrow hands each task's rows over in batches and the
+encoder object is built once per Python worker (workers are reused across tasks), not once per
+row or batch. The encoder is chosen by an :class:`EncoderSpec`:
+
+* :class:`OnnxSentenceEncoder` runs a sentence-transformer exported to ONNX (mean pooling and
+  L2 normalisation), when a model file and its ``tokenizer.json`` are available;
+* :class:`HashingEncoder` is a dependency-free stand-in: signed feature hashing of word unigrams
+  and bigrams, L2-normalised. It is deterministic and keeps texts that share words close, which
+  is enough to exercise the search paths, but it is not a semantic model.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DIM = 384
+MODEL_CONF = "cinesift.encoder.model"
+
+
+class Encoder:
+    dim: int = DIM
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        raise NotImplementedError
+
+
+class HashingEncoder(Encoder):
+    """Signed feature hashing of lower-cased word unigrams and bigrams into ``dim`` values."""
+
+    def __init__(self, dim: int = DIM):
+        import regex
+        import xxhash
+
+        self.dim = dim
+        self._word = regex.compile(r"[\p{L}\p{N}]+")
+        self._hash = xxhash.xxh64_intdigest
+
+    def _features(self, text: str) -> list[str]:
+        words = self._word.findall(text.lower())
+        return words + [a + " " + b for a, b in zip(words, words[1:])]
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        out = np.zeros((len(texts), self.dim), dtype=np.float32)
+        for i, text in enumerate(texts):
+            for f in self._features(text or ""):
+                h = self._hash(f.encode("utf-8"))
+                out[i, h % self.dim] += 1.0 if (h >> 63) & 1 else -1.0
+        norms = np.linalg.norm(out, axis=1, keepdims=True)
+        np.divide(out, norms, out=out, where=norms > 0)
+        return out
+
+
+class OnnxSentenceEncoder(Encoder):
+    """A sentence-transformer exported to ONNX: token embeddings, mean pooling, L2 normalisation."""
+
+    def __init__(self, model_path: str, tokenizer_path: str | None = None, dim: int = DIM, max_len: int = 256):
+        import onnxruntime as ort
+        from tokenizers import Tokenizer
+
+        tokenizer_path = tokenizer_path or os.path.join(os.path.dirname(model_path), "tokenizer.json")
+        self.tok = Tokenizer.from_file(tokenizer_path)
+        self.tok.enable_truncation(max_length=max_len)
+        self.tok.enable_padding()
+        self.sess = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        self.inputs = {i.name for i in self.sess.get_inputs()}
+        self.dim = dim
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        enc = self.tok.encode_batch([t or "" for t in texts])
+        ids = np.array([e.ids for e in enc], dtype=np.int64)
+        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+        feed = {"input_ids": ids, "attention_mask": mask}
+        if "token_type_ids" in self.inputs:
+            feed["token_type_ids"] = np.zeros_like(ids)
+        hidden = self.sess.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
+        m = mask[..., None].astype(np.float32)
+        pooled = (hidden * m).sum(axis=1) / np.clip(m.sum(axis=1), 1e-9, None)
+        pooled /= np.clip(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12, None)
+        return pooled.astype(np.float32)
+
+
+@dataclass(frozen=True)
+class EncoderSpec:
+    """Which encoder to build in each worker: an ONNX model file, or the hashing stand-in."""
+
+    model_path: str | None = None
+    dim: int = DIM
+
+    def build(self) -> Encoder:
+        if self.model_path:
+            return OnnxSentenceEncoder(self.model_path, dim=self.dim)
+        return HashingEncoder(self.dim)
+
+
+def spec_from_session(spark, dim: int = DIM) -> EncoderSpec:
+    """The encoder named by the session setting ``cinesift.encoder.model``, else the stand-in."""
+    return EncoderSpec(spark.conf.get(MODEL_CONF, None) or None, dim)
+
+
+_LOADED: dict[EncoderSpec, Encoder] = {}
+
+
+def _encoder(spec: EncoderSpec) -> Encoder:
+    """The worker's encoder for ``spec``, built on first use and kept for later tasks."""
+    if spec not in _LOADED:
+        _LOADED[spec] = spec.build()
+    return _LOADED[spec]
+
+
+def encode_column(text: str | Column, spec: EncoderSpec) -> Column:
+    """``array<float>`` embedding of a text column; null text gives null."""
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = _encoder(spec)
+        for s in batches:
+            texts = s.tolist()
+            present = [i for i, t in enumerate(texts) if isinstance(t, str)]
+            vecs = model.encode([texts[i] for i in present]) if present else []
+            out: list = [None] * len(texts)
+            for j, i in enumerate(present):
+                out[i] = vecs[j]
+            yield pd.Series(out, dtype=object)
+
+    return encode(F.col(text) if isinstance(text, str) else text)
+
+
+def embed(df: DataFrame, key: str, text: str, spec: EncoderSpec) -> DataFrame:
+    """``(key, embedding)`` for every row of ``df``."""
+    return df.select(key, encode_column(text, spec).alias("embedding"))

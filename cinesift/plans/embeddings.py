@@ -1,0 +1,22 @@
+"""Embedding jobs: encode the catalog's search texts and the search requests' texts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cinesift.operators import embed as em
+from cinesift.session import new_work_path
+from cinesift.sources import read_snapshot, read_table, write_snapshot
+
+
+def embed_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every movie's search text encoded as a 384-value embedding; written as a new vector table."""
+    movies = read_table(spark, root, "movies")
+    vectors = em.embed(movies, "movie_id", "search_text", em.spec_from_session(spark))
+    return read_snapshot(spark, write_snapshot(vectors, new_work_path(spark, "movie_embeddings")))
+
+
+def embed_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Every search request's text encoded with the same encoder (null text gives null)."""
+    requests = read_table(spark, root, "search_requests")
+    return em.embed(requests, "query_id", "q", em.spec_from_session(spark))

@@ -1,0 +1,50 @@
+import numpy as np
+from pyspark.sql import functions as F
+
+from cinesift.operators import embed as em
+from cinesift.operators import vectors as vx
+from cinesift.plans import embeddings
+
+
+def test_hashing_encoder_is_deterministic_and_unit_length():
+    enc = em.HashingEncoder()
+    a = enc.encode(["Space war in deep space", "space WAR in deep space", ""])
+    assert a.shape == (3, 384)
+    assert np.allclose(a[0], a[1])
+    assert abs(np.linalg.norm(a[0]) - 1) < 1e-6
+    assert not a[2].any()
+
+
+def test_catalog_embeddings_cover_every_movie(spark, sf001):
+    out = embeddings.embed_catalog(spark, sf001).toPandas()
+    movies = spark.read.parquet(f"{sf001}/movies.parquet").select("movie_id", "search_text").toPandas()
+    assert sorted(out.movie_id) == sorted(movies.movie_id)
+    sizes = {len(v) for v in out.embedding if v is not None}
+    assert sizes == {384}
+
+
+def test_query_embeddings_null_for_null_text(spark, odd):
+    out = embeddings.embed_queries(spark, odd)
+    req = spark.read.parquet(f"{odd}/search_requests.parquet")
+    nulls = req.filter(F.col("q").isNull()).select("query_id")
+    assert out.join(nulls, "query_id").filter(F.col("embedding").isNotNull()).count() == 0
+
+
+def test_text_finds_its_own_movie(spark, sf001):
+    # exact round trip: a movie's own text as the query must rank that movie first
+    movies = spark.read.parquet(f"{sf001}/movies.parquet").select("movie_id", "search_text")
+    spec = em.EncoderSpec()
+    vec = em.embed(movies, "movie_id", "search_text", spec).withColumnRenamed("embedding", "embedding")
+    distinct_texts = (movies.filter(F.length("search_text") > 20).groupBy("search_text")
+                      .agg(F.count("*").alias("n"), F.min("movie_id").alias("movie_id")).filter("n = 1"))
+    reqs = (distinct_texts.select(F.col("movie_id").alias("query_id"), F.col("search_text").alias("q"))
+            .withColumn("embedding", em.encode_column("q", spec)))
+    hits = vx.exact_search(vx.usable_requests(reqs), *_index(vec), limit=1)
+    top = {r.query_id: r.movie_id for r in hits.collect()}
+    assert top and all(q == m for q, m in top.items())
+
+
+def _index(vectors):
+    movies = vectors.select("movie_id", "embedding")
+    centroids, cells, n = vx.build_cells(movies, lists=8)
+    return centroids, cells, n
