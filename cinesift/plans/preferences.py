@@ -117,8 +117,14 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 
 
 def accepted(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted events of the action log, one per log_id."""
-    return ev.accepted_events(*_inputs(spark, root))
+    """Accepted events of the action log, one per log_id, written once as a table.
+
+    Jobs read the accepted log several times (rating history, prefix scans, scores); writing it
+    once to the shared work folder turns each later use into a pruned Parquet scan instead of a
+    re-run of deduplication and validation, and cuts the lineage.
+    """
+    acc = ev.accepted_events(*_inputs(spark, root))
+    return read_snapshot(spark, write_snapshot(acc, new_work_path(spark, "accepted_events")))
 
 
 def validate_events(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +177,7 @@ def user_top_genres(spark: SparkSession, root: str) -> DataFrame:
 def accumulate_genre_weights(spark: SparkSession, root: str) -> DataFrame:
     """Stored weights of the first half of the log plus the deltas of the second half, written as a
     new weights table. Previous ratings of the second half are found over all events."""
-    acc = accepted(spark, root).cache()
+    acc = accepted(spark, root)
     m = high_water_mark_value(read_table(spark, root, "action_log"))
     cut = m // 2
     scores = ev.scored_events(acc)
@@ -179,6 +185,4 @@ def accumulate_genre_weights(spark: SparkSession, root: str) -> DataFrame:
               .withColumn("updated_at", F.lit(STORED_STAMP).cast("timestamp_ntz")))
     batch = ev.genre_weights(scores.filter(F.col("log_id") > cut))
     merged = ev.accumulate_weights(stored, batch, BATCH_STAMP)
-    path = write_snapshot(merged, new_work_path(spark, "genre_weights"))
-    acc.unpersist()
-    return read_snapshot(spark, path)
+    return read_snapshot(spark, write_snapshot(merged, new_work_path(spark, "genre_weights")))

@@ -39,12 +39,7 @@ def test_text_finds_its_own_movie(spark, sf001):
                       .agg(F.count("*").alias("n"), F.min("movie_id").alias("movie_id")).filter("n = 1"))
     reqs = (distinct_texts.select(F.col("movie_id").alias("query_id"), F.col("search_text").alias("q"))
             .withColumn("embedding", em.encode_column("q", spec)))
-    hits = vx.exact_search(vx.usable_requests(reqs), *_index(vec), limit=1)
+    centres, cells = vx.build_cells(vec.select("movie_id", "embedding"), lists=8)
+    hits = vx.exact_search(vx.usable_requests(reqs), centres, cells, limit=1)
     top = {r.query_id: r.movie_id for r in hits.collect()}
     assert top and all(q == m for q, m in top.items())
-
-
-def _index(vectors):
-    movies = vectors.select("movie_id", "embedding")
-    centroids, cells, n = vx.build_cells(movies, lists=8)
-    return centroids, cells, n
