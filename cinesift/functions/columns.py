@@ -90,6 +90,12 @@ def parse_vector_text(text: str | Column, dim: int) -> Column:
     return F.when(ok, F.transform(nums, lambda x: x.cast("float")))
 
 
+def vector_text(v: str | Column) -> Column:
+    """Format a float array as ``'[x,y,...]'`` text, the form the catalog file carries."""
+    return F.when(col_(v).isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(
+        col_(v), lambda x: x.cast("string")), ","), F.lit("]")))
+
+
 def round9(x: Column) -> Column:
     """Round a score to 9 decimals, so that summation order never decides a tie."""
     return F.round(x, 9)

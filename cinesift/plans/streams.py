@@ -15,7 +15,6 @@ from cinesift.sources import read_table, table_path
 from cinesift.session import new_work_path
 from cinesift.streaming import action_stream as st
 
-
 STREAM_RATING_DELTAS_SQL = "WITH " + VALIDATED_EVENTS_CTE + """
 SELECT user_id, movie_id, count(*) AS n_ratings,
        arg_max(rating_value, (logged_at, log_id)) AS last_rating,
@@ -80,11 +79,8 @@ def ingest_action_stream(spark: SparkSession, root: str) -> DataFrame:
         "log_id", "user_id", "movie_id", "action_type", "rating_value", "genres", "logged_at")
 
 
-def ingested_ratings(spark: SparkSession, out: str) -> DataFrame:
+def ingested_ratings(spark: SparkSession, out: str) -> DataFrame | None:
     """The ratings table maintained by an ingestion stream writing under ``out``."""
     snap = st.latest_snapshot(spark, f"{out}/ratings")
     return snap.select("rating_id", "user_id", "movie_id", "rating", "rated_at") if snap is not None else None
 
-
-__all__ = ["config", "stream_genre_weights", "stream_rating_deltas", "stream_click_counts",
-           "ingest_action_stream", "ingested_ratings", "weights_table"]
