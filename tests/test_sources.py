@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from cinesift.functions.columns import parse_vector_text, vector_text
+from tests.compare import rows
 from cinesift.session import new_work_path
 from cinesift.sources import read_table
 from cinesift.sources.tables import read_catalog_csv, read_ratings_csv
@@ -14,9 +15,7 @@ def test_catalog_csv_round_trip(spark, sf001):
     assert back.columns == feed.columns
     blank_to_null = [F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
                      for c, t in feed.dtypes]
-    want = sorted(map(tuple, feed.select(*blank_to_null).collect()))
-    got = sorted(map(tuple, back.collect()))
-    assert got == want
+    assert rows(back.toPandas()) == rows(feed.select(*blank_to_null).toPandas())
 
 
 def test_ratings_csv_reads_source_columns(spark, sf001):
@@ -27,9 +26,8 @@ def test_ratings_csv_reads_source_columns(spark, sf001):
      .coalesce(1).write.option("header", True).csv(path))
     back = read_ratings_csv(spark, path)
     assert back.count() == feed.count()
-    got = sorted((r.ml_user_id, r.ml_movie_id, r.rating, r.rated_epoch) for r in back.collect())
-    want = sorted((r.ml_user_id, r.ml_movie_id, r.rating, r.rated_epoch) for r in feed.collect())
-    assert got == want
+    cols = ["ml_user_id", "ml_movie_id", "rating", "rated_epoch"]
+    assert rows(back.select(*cols).toPandas()) == rows(feed.select(*cols).toPandas())
 
 
 def test_vector_text_round_trip(spark):
