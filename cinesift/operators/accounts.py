@@ -10,7 +10,7 @@ checkpointed to keep the plan short. Only the count of open requests reaches the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.functions.columns import WHITE_SPACE
@@ -61,18 +61,17 @@ def register_users(users: DataFrame, signups: DataFrame, max_rounds: int = 10_00
                      F.when(static_reason.isNull(), F.lit(None)).otherwise(F.lit("rejected")).alias("status"),
                      static_reason.alias("reason"))
     state = _checkpoint(state)
-    w_email = Window.partitionBy("email")
-    w_name = Window.partitionBy("username")
     for _ in range(max_rounds):
         if state.filter(F.col("status").isNull()).isEmpty():
             break
         live = F.col("status").isNull() | (F.col("status") == "accepted")
         live_ord = F.when(live, F.col("ord"))
         acc_ord = F.when(F.col("status") == "accepted", F.col("ord"))
-        step = (state.withColumn("_first_e", F.min(live_ord).over(w_email))
-                .withColumn("_first_n", F.min(live_ord).over(w_name))
-                .withColumn("_acc_e", F.min(acc_ord).over(w_email))
-                .withColumn("_acc_n", F.min(acc_ord).over(w_name)))
+        # per-key minima are partial aggregates, so a very common e-mail or name is reduced
+        # before the shuffle instead of landing whole in one window task
+        per_e = state.groupBy("email").agg(F.min(live_ord).alias("_first_e"), F.min(acc_ord).alias("_acc_e"))
+        per_n = state.groupBy("username").agg(F.min(live_ord).alias("_first_n"), F.min(acc_ord).alias("_acc_n"))
+        step = state.join(per_e, "email", "left").join(per_n, "username", "left")
         open_ = F.col("status").isNull()
         accept = open_ & (F.col("_first_e") == F.col("ord")) & (F.col("_first_n") == F.col("ord"))
         lost_e = open_ & F.col("_acc_e").isNotNull() & (F.col("_acc_e") < F.col("ord"))
@@ -87,10 +86,12 @@ def register_users(users: DataFrame, signups: DataFrame, max_rounds: int = 10_00
         raise RuntimeError("sign-up rounds did not converge")
     # once acceptances are final, a request lost to a conflict reports email_taken when an earlier
     # accepted request holds its e-mail (that check comes first), else username_taken
-    acc_e = Window.partitionBy("email").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    state = state.withColumn("_earlier_acc", F.max(F.col("status") == "accepted").over(acc_e))
+    first_acc = (state.filter(F.col("status") == "accepted").groupBy("email")
+                 .agg(F.min("ord").alias("_first_acc")))
+    state = state.join(first_acc, "email", "left").withColumn(
+        "_earlier_acc", F.col("_first_acc").isNotNull() & (F.col("_first_acc") < F.col("ord")))
     reason = (F.when(F.col("reason") == "conflict",
-                     F.when(F.coalesce("_earlier_acc", F.lit(False)), "email_taken").otherwise("username_taken"))
+                     F.when(F.col("_earlier_acc"), "email_taken").otherwise("username_taken"))
               .otherwise(F.col("reason")))
     decided = state.select("signup_id", "username", "email", "ord", "status", reason.alias("reason"))
     accepted = decided.filter(F.col("status") == "accepted")
@@ -139,10 +140,12 @@ def apply_username_edits(users: DataFrame, edits: DataFrame, max_rounds: int = 1
         takes = (origin.unionByName(state.filter(F.col("status") == "accepted").select("user_id", "username", "seq"))
                  .withColumn("_is_take", F.lit(True)))
         # the first accepted-or-open edit of the taker after the take (its possible release)
-        w_user = Window.partitionBy("user_id").orderBy("seq").rangeBetween(1, Window.unboundedFollowing)
+        # smallest later seq = minus the largest -seq below -seq (a two-level scan, skew-safe per user)
         acts = (active.select("user_id", "username", "seq", F.lit(False).alias("_is_take"))
-                .unionByName(takes))
-        acts = acts.withColumn("_release", F.min(F.when(~F.col("_is_take"), F.col("seq"))).over(w_user))
+                .unionByName(takes).withColumn("_neg", -F.col("seq")))
+        acts = strict_prefix_max(acts, ["user_id"], "_neg", F.when(~F.col("_is_take"), F.col("_neg")),
+                                 F.floor(F.col("_neg") / _SEQ_CHUNK), "_later")
+        acts = acts.withColumn("_release", -F.col("_later"))
         take_rows = acts.filter("_is_take").select(
             "username", "seq", F.lit(True).alias("_take"), F.lit(False).alias("_open"),
             F.struct(F.col("seq").alias("at"), F.col("user_id").alias("holder"),
