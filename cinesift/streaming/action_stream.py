@@ -19,8 +19,9 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.operators import events as ev
@@ -51,9 +52,29 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
+# Layout of the history a stream keeps: replay checks read the id ranges a batch touches, and
+# rating history is bucketed by (user, movie) so a batch reads only the buckets of its pairs.
+ID_RANGE = 1 << 20
+PAIR_BUCKETS = 64
+
+
+def log_bucket() -> Column:
+    return F.floor(F.col("log_id") / F.lit(ID_RANGE)).cast("bigint")
+
+
+def pair_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(PAIR_BUCKETS)).cast("int")
+
+
+def _write_part(df: DataFrame, path: str, batch_id: int, by: str | None = None) -> None:
+    parts = ["batch_id"] + ([by] if by else [])
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+def _values(df: DataFrame, col: str) -> list[int]:
+    """Distinct values of a bucket column (bounded by the bucket count or the batch's id span)."""
+    return [r[0] for r in df.select(col).distinct().collect()]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -63,18 +84,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _before(spark: SparkSession, path: str, batch_id: int, schema_df: DataFrame) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty, shaped like ``schema_df``, when none)."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """A batch-partitioned table, or None when no batch has written a row to it yet."""
     if not _exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _before(spark: SparkSession, path: str, batch_id: int, schema_df: DataFrame, by: str | None = None,
+            values: list[int] | None = None) -> DataFrame:
+    """Rows written by batches before ``batch_id``, only from the ``by`` partitions in ``values``
+    when given (empty, shaped like ``schema_df``, when nothing was written yet)."""
+    stored = _read(spark, path)
+    if stored is None:
         return schema_df.limit(0)
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id).drop("batch_id")
+    df = stored.filter(F.col("batch_id") < batch_id)
+    if by is not None:
+        df = df.filter(F.col(by).isin(values or [])).drop(by)
+    return df.drop("batch_id")
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The snapshot written by the latest batch before ``batch_id``, or None."""
-    if not _exists(spark, path):
+    stored = _read(spark, path)
+    if stored is None:
         return None
-    snaps = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+    snaps = stored.filter(F.col("batch_id") < batch_id)
     last = snaps.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
@@ -107,10 +145,37 @@ class StreamConfig:
         return w.start()
 
 
-def _new_accepted(batch: DataFrame, users: DataFrame, movies: DataFrame, seen: DataFrame) -> DataFrame:
-    """Accepted events of a micro-batch whose log_id no earlier batch delivered."""
-    acc = ev.accepted_events(conform(batch, SCHEMAS["action_log"]), users, movies)
-    return acc.join(seen.select("log_id"), "log_id", "left_anti")
+def _new_accepted(spark: SparkSession, batch: DataFrame, users: DataFrame, movies: DataFrame, ids_path: str,
+                  batch_id: int) -> DataFrame:
+    """Accepted events of a micro-batch whose log_id no earlier batch delivered (cached).
+
+    Earlier ids are read only from the id ranges this batch touches, and this batch's ids are
+    recorded the same way, so the check costs what the batch touches, not the whole history.
+    """
+    acc = (ev.accepted_events(conform(batch, SCHEMAS["action_log"]), users, movies)
+           .withColumn("log_bucket", log_bucket()).cache())
+    ranges = _values(acc, "log_bucket")
+    shape = spark.createDataFrame([], "log_id bigint")
+    seen = _before(spark, ids_path, batch_id, shape, "log_bucket", ranges)
+    new = acc.join(seen.select("log_id"), "log_id", "left_anti").drop("log_bucket").cache()
+    if not new.isEmpty():
+        _write_part(new.select("log_id").withColumn("log_bucket", log_bucket()), ids_path, batch_id, by="log_bucket")
+    acc.unpersist()
+    return new
+
+
+def _rating_history_before(spark: SparkSession, path: str, batch_id: int, new_ratings: DataFrame) -> DataFrame:
+    """Earlier accepted RATING events of the (user, movie) buckets that ``new_ratings`` touch."""
+    shape = conform(spark.createDataFrame([], SCHEMAS["action_log"]), SCHEMAS["action_log"])
+    buckets = _values(new_ratings.withColumn("_b", pair_bucket()), "_b")
+    return _before(spark, path, batch_id, shape, "pair_bucket", buckets)
+
+
+def _record_ratings(path: str, batch_id: int, new_ratings: DataFrame) -> None:
+    if new_ratings.isEmpty():
+        return
+    _write_part(new_ratings.select(*ev.EVENT_COLUMNS).withColumn("pair_bucket", pair_bucket()), path, batch_id,
+                by="pair_bucket")
 
 
 # --- genre weights ------------------------------------------------------------------------------
@@ -139,17 +204,17 @@ def stream_genre_weights(stream: DataFrame, users: DataFrame, movies: DataFrame,
     """Running weight per (user, genre) from the action stream; the weights table is rewritten after
     every batch with accepted events, stamping the pairs the batch touched."""
     spark = stream.sparkSession
-    events_path, weights_path = f"{cfg.out}/events", f"{cfg.out}/weights"
-    shape = conform(spark.createDataFrame([], SCHEMAS["action_log"]), SCHEMAS["action_log"])
+    ids_path, ratings_path, weights_path = f"{cfg.out}/seen_ids", f"{cfg.out}/rating_history", f"{cfg.out}/weights"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _before(spark, events_path, batch_id, shape)
-        new = _new_accepted(batch, users, movies, seen).cache()
+        new = _new_accepted(spark, batch, users, movies, ids_path, batch_id)
         if new.isEmpty():
             new.unpersist()
             return
-        _write_part(new, events_path, batch_id)
-        delta = genre_weight_deltas(new, seen)
+        new_r = new.filter(F.col("action_type") == "RATING")
+        old_r = _rating_history_before(spark, ratings_path, batch_id, new_r)
+        _record_ratings(ratings_path, batch_id, new_r)
+        delta = genre_weight_deltas(new, old_r)
         stored = _latest_before(spark, weights_path, batch_id)
         if stored is None:
             stored = delta.limit(0).withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
@@ -179,24 +244,26 @@ def pair_rating_state(history: DataFrame) -> DataFrame:
 def stream_rating_deltas(stream: DataFrame, users: DataFrame, movies: DataFrame, cfg: StreamConfig) -> StreamingQuery:
     """Per-pair rating state across batches: a re-rating adds only its change from the previous one."""
     spark = stream.sparkSession
-    hist_path, state_path = f"{cfg.out}/rating_history", f"{cfg.out}/rating_state"
-    shape = conform(spark.createDataFrame([], SCHEMAS["action_log"]), SCHEMAS["action_log"])
+    ids_path, hist_path, state_path = f"{cfg.out}/seen_ids", f"{cfg.out}/rating_history", f"{cfg.out}/rating_state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _before(spark, hist_path, batch_id, shape)
-        new = _new_accepted(batch, users, movies, seen).filter(F.col("action_type") == "RATING").cache()
+        new_all = _new_accepted(spark, batch, users, movies, ids_path, batch_id)
+        new = new_all.filter(F.col("action_type") == "RATING").cache()
         if new.isEmpty():
             new.unpersist()
+            new_all.unpersist()
             return
-        _write_part(new, hist_path, batch_id)
+        old = _rating_history_before(spark, hist_path, batch_id, new)
+        _record_ratings(hist_path, batch_id, new)
         touched = new.select("user_id", "movie_id").distinct()
-        pair_hist = seen.join(touched, ["user_id", "movie_id"], "left_semi").unionByName(new)
+        pair_hist = old.join(touched, ["user_id", "movie_id"], "left_semi").unionByName(new)
         fresh = pair_rating_state(ev.rating_history(pair_hist))
         stored = _latest_before(spark, state_path, batch_id)
         kept = stored.join(touched, ["user_id", "movie_id"], "left_anti") if stored is not None else None
         state = fresh if kept is None else kept.unionByName(fresh)
         _write_part(state, state_path, batch_id)
         new.unpersist()
+        new_all.unpersist()
 
     return cfg.start(stream, handle, "rating_deltas")
 
@@ -206,21 +273,19 @@ def stream_rating_deltas(stream: DataFrame, users: DataFrame, movies: DataFrame,
 def stream_click_counts(stream: DataFrame, users: DataFrame, movies: DataFrame, cfg: StreamConfig) -> StreamingQuery:
     """Per-movie counts of accepted CLICK events, rewritten after every batch that has clicks."""
     spark = stream.sparkSession
-    clicks_path, counts_path = f"{cfg.out}/clicks", f"{cfg.out}/click_counts"
-    shape = conform(spark.createDataFrame([], SCHEMAS["action_log"]), SCHEMAS["action_log"])
+    ids_path, counts_path = f"{cfg.out}/seen_ids", f"{cfg.out}/click_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _before(spark, clicks_path, batch_id, shape)
-        new = _new_accepted(batch, users, movies, seen).filter(F.col("action_type") == "CLICK").cache()
+        new_all = _new_accepted(spark, batch, users, movies, ids_path, batch_id)
+        new = new_all.filter(F.col("action_type") == "CLICK")
         if new.isEmpty():
-            new.unpersist()
+            new_all.unpersist()
             return
-        _write_part(new, clicks_path, batch_id)
         delta = new.groupBy("movie_id").agg(F.count(F.lit(1)).alias("click_count"))
         stored = _latest_before(spark, counts_path, batch_id)
         both = delta if stored is None else stored.unionByName(delta)
         _write_part(both.groupBy("movie_id").agg(F.sum("click_count").alias("click_count")), counts_path, batch_id)
-        new.unpersist()
+        new_all.unpersist()
 
     return cfg.start(stream, handle, "click_counts")
 
@@ -270,18 +335,20 @@ def stream_ingest(stream: DataFrame, users: DataFrame, movies: DataFrame, rating
     initial = ratings.select(*rt.RATING_COLUMNS).withColumn("src_log_id", F.lit(None).cast("bigint"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _before(spark, log_path, batch_id, shape)
-        checked = ev.validate_events(conform(batch, SCHEMAS["action_log"]), users, movies)
-        checked = checked.join(seen.select("log_id"), "log_id", "left_anti").cache()
+        validated = (ev.validate_events(conform(batch, SCHEMAS["action_log"]), users, movies)
+                     .withColumn("log_bucket", log_bucket()).cache())
+        seen = _before(spark, log_path, batch_id, shape, "log_bucket", _values(validated, "log_bucket"))
+        checked = validated.join(seen.select("log_id"), "log_id", "left_anti").cache()
+        validated.unpersist()
         if checked.isEmpty():
             checked.unpersist()
             return
-        _write_part(checked.filter(~F.col("accepted")).drop("accepted"), rejected_path, batch_id)
-        acc = checked.filter("accepted").select(*ev.EVENT_COLUMNS)
-        _write_part(acc, log_path, batch_id)
+        _write_part(checked.filter(~F.col("accepted")).drop("accepted", "log_bucket"), rejected_path, batch_id)
+        acc = checked.filter("accepted").select(*ev.EVENT_COLUMNS, "log_bucket")
+        _write_part(acc, log_path, batch_id, by="log_bucket")
         stored = _latest_before(spark, ratings_path, batch_id)
         stored = initial if stored is None else stored
-        _write_part(upsert_by_log_id(stored, ev.rating_history(acc)), ratings_path, batch_id)
+        _write_part(upsert_by_log_id(stored, ev.rating_history(acc.drop("log_bucket"))), ratings_path, batch_id)
         checked.unpersist()
 
     return cfg.start(stream, handle, "ingest")

@@ -87,7 +87,7 @@ def test_ingest_writes_log_rejections_and_ratings(spark):
         [(1, 1, 10, 3.0, None), (2, 2, 13, 4.0, None)], "rating_id bigint, user_id bigint, movie_id bigint, "
         "rating double, rated_at timestamp_ntz"), c), splits(7))
     validated = evo.validate_events(log_df(spark), users_df(spark), movies_df(spark))
-    log = spark.read.parquet(f"{cfg.out}/log").drop("batch_id")
+    log = spark.read.parquet(f"{cfg.out}/log").select(*evo.EVENT_COLUMNS)
     assert rows(log.toPandas()) == rows(validated.filter("accepted").select(*evo.EVENT_COLUMNS).toPandas())
     rejected = spark.read.parquet(f"{cfg.out}/rejected").select("log_id", "reject_reason")
     assert rows(rejected.toPandas()) == rows(
