@@ -19,13 +19,14 @@ def brute_previous(rows):
     return out
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_previous_rating_equals_brute_force_on_shuffled_times(spark, seed):
+@pytest.mark.parametrize("seed,id_span", [(0, 100_000), (1, 100_000), (2, 100_000), (3, 20_000_000)])
+def test_previous_rating_equals_brute_force_on_shuffled_times(spark, seed, id_span):
     # ids and times are deliberately out of step, with many equal times, so that events are
-    # crossed on both sides and the fallback join is exercised too
+    # crossed on both sides and the fallback join is exercised too; the wide id span spreads one
+    # pair's events over several id chunks of the two-level scan
     rnd = random.Random(seed)
     rows = []
-    for log_id in rnd.sample(range(1, 100_000), 400):
+    for log_id in rnd.sample(range(1, id_span), 400):
         user, movie = rnd.randint(1, 3), rnd.randint(1, 3)
         t = T0 + dt.timedelta(days=rnd.choice([0, 0, 1, 5]), seconds=rnd.randint(0, 6))
         rows.append((log_id, user, movie, float(rnd.randint(1, 10)) / 2, t))
