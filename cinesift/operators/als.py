@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+
+import numpy as np
+import pandas as pd
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -15,6 +19,7 @@ ALS_ITERATIONS = 10
 ALS_REG = 0.1
 ALS_SEED = 42
 TOP_N = 20
+BLOCK = 2048
 _INT_MAX = 2**31 - 1
 
 
@@ -50,18 +55,51 @@ def factors(model: ALSModel) -> DataFrame:
     return u.unionByName(m).select("kind", "id", F.col("features").cast("array<float>").alias("features"))
 
 
-def top_n(model: ALSModel, n: int = TOP_N) -> DataFrame:
+def top_n(model: ALSModel, n: int = TOP_N, block: int = BLOCK) -> DataFrame:
     """Each trained user's ``n`` best movies by factor dot product: rank 1.. by score desc, movie_id asc.
 
-    MLlib scores users against movies in blocks and keeps a bounded top list per user. Rated movies
-    are not excluded and scores are not clipped.
+    Rated movies are not excluded and scores are not clipped. See :func:`top_n_from_factors`.
+    """
+    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    movies = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
+    return top_n_from_factors(users, movies, n, block)
+
+
+def top_n_from_factors(users: DataFrame, movies: DataFrame, n: int = TOP_N, block: int = BLOCK) -> DataFrame:
+    """Exact top-``n`` movies per user by dot product of factor vectors, as a blocked product.
+
+    Users and movies are hashed into blocks of at most ``block`` rows. Every (user block, movie
+    block) pair is one group of a cogroup keyed by both block numbers: one NumPy product per
+    group, which returns each user's best ``n`` (and exact ties) only. A final per-user top-n over
+    the blocks gives the exact list; no group grows with the data and no cross product is planned.
     """
-    nested = model.recommendForAllUsers(n)
-    flat = nested.select(F.col("user_id").cast("bigint").alias("user_id"),
-                         F.explode("recommendations").alias("r"))
-    flat = flat.select("user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"),
-                       F.col("r.rating").cast("double").alias("score"))
-    ranked = top_k_per_group(flat, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], n)
+    n_users, n_movies = users.count(), movies.count()
+    ub = max(1, math.ceil(n_users / block))
+    mb = max(1, math.ceil(n_movies / block))
+    u = (users.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(ub)).cast("int"))
+         .withColumn("_mb", F.explode(F.sequence(F.lit(0), F.lit(mb - 1)))))
+    m = (movies.withColumn("_mb", F.pmod(F.xxhash64("movie_id"), F.lit(mb)).cast("int"))
+         .withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(ub - 1)))))
+
+    def best(ug: pd.DataFrame, mg: pd.DataFrame) -> pd.DataFrame:
+        if ug.empty or mg.empty:
+            return pd.DataFrame({"user_id": pd.Series(dtype="int64"), "movie_id": pd.Series(dtype="int64"),
+                                 "score": pd.Series(dtype="float64")})
+        uf = np.stack([np.asarray(v, dtype=np.float64) for v in ug["features"]])
+        mf = np.stack([np.asarray(v, dtype=np.float64) for v in mg["features"]])
+        s = uf @ mf.T
+        if s.shape[1] > n:
+            kth = -np.partition(-s, n - 1, axis=1)[:, n - 1]
+            keep = s >= kth[:, None]
+        else:
+            keep = np.ones_like(s, dtype=bool)
+        ui, mi = np.nonzero(keep)
+        return pd.DataFrame({"user_id": ug["user_id"].to_numpy()[ui], "movie_id": mg["movie_id"].to_numpy()[mi],
+                             "score": s[ui, mi]})
+
+    cands = (u.groupBy("_ub", "_mb").cogroup(m.groupBy("_ub", "_mb"))
+             .applyInPandas(best, "user_id bigint, movie_id bigint, score double"))
+    ranked = top_k_per_group(cands, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], n)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score")
 
 

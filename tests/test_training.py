@@ -69,3 +69,21 @@ def test_refresh_publishes_one_list_per_trained_user(spark, sf001, fitted):
     batch = tp.refresh_recommendations(spark, sf001)
     assert batch.select("user_id").distinct().count() == training.select("user_id").distinct().count()
     assert batch.filter(F.col("batch_run_at") != F.lit(tp.RUN_AT)).count() == 0
+
+
+def test_blocked_top_n_equals_brute_force_across_blocks(spark):
+    rng = np.random.default_rng(3)
+    uf = rng.normal(size=(37, 4)).round(2)
+    mf = rng.normal(size=(53, 4)).round(2)
+    mf[7] = mf[8]  # an exact tie, broken by the smaller movie id
+    users = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(uf)],
+                                  "user_id bigint, features array<float>")
+    movies = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(mf)],
+                                   "movie_id bigint, features array<float>")
+    got = als.top_n_from_factors(users, movies, n=5, block=6).toPandas()
+    uf32 = uf.astype(np.float32).astype(np.float64)
+    mf32 = mf.astype(np.float32).astype(np.float64)
+    for u in range(len(uf)):
+        s = mf32 @ uf32[u]
+        want = sorted(range(len(mf)), key=lambda m: (-s[m], m))[:5]
+        assert list(got[got.user_id == u].sort_values("rank").movie_id) == want
