@@ -202,9 +202,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     done = spark.read.schema(_PARTS).parquet(path)
     heads = done.where("head is not null").select("part", F.col("head").alias("following"))
     # one row for each partition: numbering them in one task is bounded by the partition count
-    ends = heads.select("part", F.lead("part").over(Window.orderBy("part")).alias("after"))
-    ends = ends.crossJoin(F.broadcast(heads.agg(F.min("part").alias("first")))).select(
-        "part", F.coalesce("after", "first").alias("after"))
+    ends = heads.select("part", F.coalesce(F.lead("part").over(Window.orderBy("part")),
+                                           F.min("part").over(Window.partitionBy())).alias("after"))
     open_rows = (done.where("tail is not null").select("doc_id", "tail", "part").join(ends, "part")
                  .join(heads.withColumnRenamed("part", "after"), "after").select("doc_id", "tail", "following"))
     return (done.where("n_chars is not null").select(*_COLUMNS)

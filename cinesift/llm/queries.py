@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import fingerprints, line_rules, mixing, personal_data, quality, secrets, token_counts
+from cinesift.llm import (fingerprints, html_text, line_rules, mixing, personal_data, pieces, quality, secrets,
+                          token_counts)
 from cinesift.session import new_work_path
 
 
@@ -75,3 +76,14 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train_quality_model(features, spark.read.parquet(f"{root}/labels.parquet"), ~held_out)
     return quality.score_features(features, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.encode_documents(documents(spark, root), tokenizer_path("piece_bpe_32k.model"))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, by a model that the pages with a marked article train."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    return html_text.extract_text(pages, html_text.train_content_model(pages))
