@@ -43,23 +43,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, re
                          F.least("most", F.coalesce(level * F.col("weight"), F.col("most"))).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5,
-                repeats: int = 2) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken``: the words that a mix takes of each document.
-
-    Each document is taken whole as often as its source's target allows for all; what is left of the
-    target goes to the documents with the smallest hashes. The one at the threshold gives a part of
-    its words, so a source's ``taken`` adds up to its target but for rounding. Rows that are equal in
-    id and text share that part evenly. The result depends on the rows only, not on their order.
-
-    Null and empty texts have size 0; a null source is a source of its own; an empty table gives no
-    rows. Other columns are ignored.
-    """
+def source_limits(docs: DataFrame, weights: Sequence[float], budget: float, repeats: int) -> tuple[DataFrame, DataFrame]:
+    """Sizes of all documents, and for each source (``of``) how often all are taken and the hash that ends the rest."""
     spark = docs.sparkSession
     path = new_work_path(spark, "mix-sizes")
     (docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
                  F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-                 F.xxhash64("doc_id", "text").alias("draw")).write.parquet(path))
+                 F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("draw")).write.parquet(path))
     rows = spark.read.schema("doc_id bigint, source string, size bigint, draw bigint").parquet(path)
 
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats)
@@ -83,8 +73,36 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: f
     limits = (sources.join(found.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
               .select(F.col("source").alias("of"), "source_size", "target", "times", "prefix",
                       (F.col("rest") / F.col("words")).alias("part")))
+    return rows, limits
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5,
+                repeats: int = 2) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken``: the words that a mix takes of each document.
+
+    Each document is taken whole as often as its source's target allows for all; what is left of the
+    target goes to the documents with the smallest hashes. The one at the threshold gives a part of
+    its words, so a source's ``taken`` adds up to its target but for rounding. Rows that are equal in
+    id and text share that part evenly. The result depends on the rows only, not on their order.
+
+    Null and empty texts have size 0; a null source is a source of its own; an empty table gives no
+    rows. Other columns are ignored.
+    """
+    rows, limits = source_limits(docs, weights, budget, repeats)
     more = (F.when(F.col("draw") < F.col("prefix"), F.col("size"))
             .when(F.col("draw") == F.col("prefix"), F.floor(F.col("size") * F.col("part"))).otherwise(0))
     return (rows.join(limits, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("times") * F.col("size") + more).cast("bigint").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5,
+                    repeats: int = 2) -> DataFrame:
+    """The documents (all columns), each as often as the mix takes it; the one at a threshold is rounded."""
+    _, limits = source_limits(docs, weights, budget, repeats)
+    limits = limits.select(F.struct("of", "times", "prefix", "part").alias("_limit"))
+    draw = F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+    more = F.coalesce((draw < F.col("_limit.prefix")) | (draw == F.col("_limit.prefix")) & (F.col("_limit.part") >= 0.5), F.lit(False))
+    times = F.col("_limit.times").cast("int") + more.cast("int")
+    return (docs.join(limits, F.col("source").cast("string").eqNullSafe(F.col("_limit.of")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns))

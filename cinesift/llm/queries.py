@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import (fingerprints, html_text, line_rules, mixing, personal_data, pieces, quality, secrets,
-                          token_counts)
+from cinesift.llm import (fingerprints, html_text, line_rules, mixing, near_duplicates, personal_data, pieces,
+                          quality, secrets, token_counts)
 from cinesift.session import new_work_path
 
 
@@ -67,15 +67,16 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 QUALITY_THRESHOLD = 0.3
+#: Documents whose labels are kept for measuring the model.
+HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
 
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learnt from the four fifths of the labels that aren't held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     features = quality.feature_table(documents(spark, root))
-    model = quality.train_quality_model(features, spark.read.parquet(f"{root}/labels.parquet"), ~held_out)
+    model = quality.train_quality_model(features, spark.read.parquet(f"{root}/labels.parquet"), ~HELD_OUT)
     return quality.score_features(features, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -87,3 +88,8 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page, by a model that the pages with a marked article train."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
     return html_text.extract_text(pages, html_text.train_content_model(pages))
+
+
+def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Component of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(documents(spark, root))
