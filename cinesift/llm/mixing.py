@@ -17,6 +17,8 @@ from cinesift.session import new_work_path
 WORD = r"[^ \t-\r]+"
 #: Leading bits of the hash that each pass tells apart; a pass sees at most 2^14 buckets a source.
 PASSES = (12, 24, 36, 50, 64)
+#: Sources up to which their limits go to every task; with more, documents are shuffled by source.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, repeats: float) -> DataFrame:
@@ -101,6 +103,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budge
     """The documents (all columns), each as often as the mix takes it; the one at a threshold is rounded."""
     _, limits = source_limits(docs, weights, budget, repeats)
     limits = limits.select(F.struct("of", "times", "prefix", "part").alias("_limit"))
+    if limits.count() <= BROADCAST_SOURCES:
+        limits = F.broadcast(limits)
     draw = F.xxhash64(F.col("doc_id").cast("bigint"), "text")
     more = F.coalesce((draw < F.col("_limit.prefix")) | (draw == F.col("_limit.prefix")) & (F.col("_limit.part") >= 0.5), F.lit(False))
     times = F.col("_limit.times").cast("int") + more.cast("int")

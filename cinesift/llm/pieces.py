@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Characters of distinct words that are indexed together, of texts that are split together, and words remembered.
-INDEXED_CHARS = 600_000
+INDEXED_CHARS = 400_000
 SPLIT_CHARS = 2_000_000
-WORDS_HELD = 600_000
+WORDS_HELD = 400_000
 _LAST = np.int32(2**31 - 1)
 
 
