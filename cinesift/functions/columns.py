@@ -41,8 +41,11 @@ def genre_tokens(genres: str | Column) -> Column:
 
 
 def text_tokens(text: str | Column) -> Column:
-    """Lower-cased tokens of a text: maximal runs of letters and numbers; a null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(col_(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    """Lower-cased tokens of a text: maximal runs of letters and numbers; a null text has none.
+
+    The text is split first, as lower-casing can add marks that would split a token.
+    """
+    return F.transform(F.regexp_extract_all(F.coalesce(col_(text), F.lit("")), F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def ntz_micros(ts: str | Column) -> Column:
@@ -80,13 +83,14 @@ def parse_vector_text(text: str | Column, dim: int) -> Column:
     White space around each number is allowed. Null, ``'nan'``, ``'[]'``, another count, or any
     element that is not a number gives null.
     """
-    t = F.trim(col_(text))
-    body = F.regexp_extract(t, r"^\[(.*)\]$", 1)
+    space = F.lit(" \t\n\r\f\v")
+    t = F.trim(col_(text), space)
+    body = F.regexp_extract(t, r"(?s)^\[(.*)\]\z", 1)
     parts = F.split(body, ",", -1)
-    nums = F.transform(parts, lambda p: F.trim(p).try_cast("double"))
-    ok = (t.rlike(r"^\[.*\]$") & (F.size(parts) == dim)
-          & F.forall(F.transform(parts, lambda p: F.trim(p)),
-                     lambda p: p.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")))
+    nums = F.transform(parts, lambda p: F.trim(p, space).try_cast("double"))
+    ok = (t.rlike(r"(?s)^\[.*\]\z") & (F.size(parts) == dim)
+          & F.forall(F.transform(parts, lambda p: F.trim(p, space)),
+                     lambda p: p.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z")))
     return F.when(ok, F.transform(nums, lambda x: x.cast("float")))
 
 

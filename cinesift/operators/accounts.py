@@ -39,7 +39,7 @@ def signup_format_reason(email: Column, username: Column) -> Column:
     return F.when(bad_email, "bad_email").when(bad_name, "bad_username")
 
 
-def register_users(users: DataFrame, signups: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def register_users(users: DataFrame, signups: DataFrame) -> DataFrame:
     """Decide every sign-up request: ``(signup_id, accepted, reject_reason, user_id)``.
 
     Requests are taken in (requested_at, signup_id) order. A request is accepted when its e-mail and
@@ -61,7 +61,7 @@ def register_users(users: DataFrame, signups: DataFrame, max_rounds: int = 10_00
                      F.when(static_reason.isNull(), F.lit(None)).otherwise(F.lit("rejected")).alias("status"),
                      static_reason.alias("reason"))
     state = _checkpoint(state)
-    for _ in range(max_rounds):
+    while True:
         if state.filter(F.col("status").isNull()).isEmpty():
             break
         live = F.col("status").isNull() | (F.col("status") == "accepted")
@@ -82,8 +82,6 @@ def register_users(users: DataFrame, signups: DataFrame, max_rounds: int = 10_00
             F.when(accept, F.lit(None)).when(lost_e | lost_n, "conflict")
             .otherwise(F.col("reason")).alias("reason"))
         state = _checkpoint(step)
-    else:
-        raise RuntimeError("sign-up rounds did not converge")
     # once acceptances are final, a request lost to a conflict reports email_taken when an earlier
     # accepted request holds its e-mail (that check comes first), else username_taken
     first_acc = (state.filter(F.col("status") == "accepted").groupBy("email")
@@ -104,8 +102,7 @@ def register_users(users: DataFrame, signups: DataFrame, max_rounds: int = 10_00
 
 # --- username edits -----------------------------------------------------------------------------
 
-def apply_username_edits(users: DataFrame, edits: DataFrame, max_rounds: int = 10_000
-                         ) -> tuple[DataFrame, DataFrame]:
+def apply_username_edits(users: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply username edits in (edited_at, edit_id) order; returns ``(users, decisions)``.
 
     An edit is skipped (``unknown_user`` / ``no_change``) when its user is unknown or its name is
@@ -132,7 +129,7 @@ def apply_username_edits(users: DataFrame, edits: DataFrame, max_rounds: int = 1
                                    reason.alias("reason")))
     origin = users.select("user_id", "username", F.lit(0).cast("bigint").alias("seq"))
 
-    for _ in range(max_rounds):
+    while True:
         active = state.filter(F.col("status").isNull() | (F.col("status") == "accepted"))
         if state.filter(F.col("status").isNull()).isEmpty():
             break
@@ -187,8 +184,6 @@ def apply_username_edits(users: DataFrame, edits: DataFrame, max_rounds: int = 1
             F.when(F.col("status").isNull() & (F.col("_new") == "rejected"), "name_taken")
             .otherwise(F.col("reason")).alias("reason"))
         state = _checkpoint(state)
-    else:
-        raise RuntimeError("username edit rounds did not converge")
     final = (state.filter(F.col("status") == "accepted").groupBy("user_id")
              .agg(F.max(F.struct("seq", "username")).alias("_last"))
              .select("user_id", F.col("_last.username").alias("_new_name")))
