@@ -68,15 +68,15 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 QUALITY_THRESHOLD = 0.3
 #: Documents whose labels are kept for measuring the model.
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learnt from the four fifths of the labels that aren't held out."""
     features = quality.feature_table(documents(spark, root))
-    model = quality.train_quality_model(features, spark.read.parquet(f"{root}/labels.parquet"), ~HELD_OUT)
+    model = quality.train_quality_model(features, spark.read.parquet(f"{root}/labels.parquet"), ~F.expr(HELD_OUT))
     return quality.score_features(features, model).select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
