@@ -17,7 +17,7 @@ from cinesift.session import new_work_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that the quality model, trained on the labelled ones, doesn't reject."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    model = quality.train_quality_model(quality.feature_table(docs), labels, ~HELD_OUT)
+    model = quality.train_quality_model(quality.feature_table(docs), labels, ~F.expr(HELD_OUT))
     return quality.keep_quality(docs, model, QUALITY_THRESHOLD)
 
 
