@@ -54,6 +54,11 @@ def source_limits(docs: DataFrame, weights: Sequence[float], budget: float, repe
                  F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("draw")).write.parquet(path))
     rows = spark.read.schema("doc_id bigint, source string, size bigint, draw bigint").parquet(path)
 
+    few = rows.select("source").distinct().count() <= BROADCAST_SOURCES
+
+    def to_join(by_source: DataFrame) -> DataFrame:
+        return F.broadcast(by_source) if few else by_source
+
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats)
     sources = sources.withColumn("times", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                                  .otherwise(0))
@@ -62,7 +67,7 @@ def source_limits(docs: DataFrame, weights: Sequence[float], budget: float, repe
     seen = 0
     for bits in PASSES:
         part = F.shiftright("draw", 64 - bits)
-        inside = rows.join(found.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        inside = rows.join(to_join(found.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
         if seen:
             inside = inside.where(F.shiftright("draw", 64 - seen) == F.col("prefix"))
         sums = inside.groupBy("source", part.alias("prefix")).agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
@@ -75,7 +80,7 @@ def source_limits(docs: DataFrame, weights: Sequence[float], budget: float, repe
     limits = (sources.join(found.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
               .select(F.col("source").alias("of"), "source_size", "target", "times", "prefix",
                       (F.col("rest") / F.col("words")).alias("part")))
-    return rows, limits
+    return rows, to_join(limits)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5,
@@ -103,8 +108,6 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budge
     """The documents (all columns), each as often as the mix takes it; the one at a threshold is rounded."""
     _, limits = source_limits(docs, weights, budget, repeats)
     limits = limits.select(F.struct("of", "times", "prefix", "part").alias("_limit"))
-    if limits.count() <= BROADCAST_SOURCES:
-        limits = F.broadcast(limits)
     draw = F.xxhash64(F.col("doc_id").cast("bigint"), "text")
     more = F.coalesce((draw < F.col("_limit.prefix")) | (draw == F.col("_limit.prefix")) & (F.col("_limit.part") >= 0.5), F.lit(False))
     times = F.col("_limit.times").cast("int") + more.cast("int")
