@@ -39,27 +39,16 @@ def _run(spark: SparkSession, root: str, start, name: str, files_per_batch: int
     return cfg
 
 
-def weights_table(spark: SparkSession, out: str) -> DataFrame:
-    snap = st.latest_snapshot(spark, f"{out}/weights")
-    if snap is None:
-        return spark.createDataFrame([], "user_id bigint, genre_name string, weight double, updated_at timestamp_ntz")
-    return snap.select("user_id", "genre_name", "weight", "updated_at")
-
-
 def stream_genre_weights(spark: SparkSession, root: str) -> DataFrame:
     """Running preference weights per (user, genre) maintained by the action stream."""
     cfg = _run(spark, root, st.stream_genre_weights, "stream_genre_weights")
-    return weights_table(spark, cfg.out)
+    return st.weights_table(spark, cfg.out)
 
 
 def stream_rating_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Per (user, movie) rating state kept across micro-batches."""
     cfg = _run(spark, root, st.stream_rating_deltas, "stream_rating_deltas")
-    snap = st.latest_snapshot(spark, f"{cfg.out}/rating_state")
-    if snap is None:
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, n_ratings bigint, last_rating double, "
-                                         "net_change double")
-    return snap.select("user_id", "movie_id", "n_ratings", "last_rating", "net_change")
+    return st.rating_state_table(spark, cfg.out)
 
 
 def stream_click_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -75,12 +64,9 @@ def ingest_action_stream(spark: SparkSession, root: str) -> DataFrame:
     stream = st.read_action_stream(spark, table_path(root, "action_log"))
     st.drain(st.stream_ingest(stream, read_table(spark, root, "app_users"), read_table(spark, root, "movies"),
                               read_table(spark, root, "ratings"), cfg))
-    return spark.read.parquet(f"{cfg.out}/log").drop("batch_id").select(
-        "log_id", "user_id", "movie_id", "action_type", "rating_value", "genres", "logged_at")
+    return st.accepted_log(spark, cfg.out)
 
 
-def ingested_ratings(spark: SparkSession, out: str) -> DataFrame | None:
+def ingested_ratings(spark: SparkSession, out: str) -> DataFrame:
     """The ratings table maintained by an ingestion stream writing under ``out``."""
-    snap = st.latest_snapshot(spark, f"{out}/ratings")
-    return snap.select("rating_id", "user_id", "movie_id", "rating", "rated_at") if snap is not None else None
-
+    return st.ratings_table(spark, out).select("rating_id", "user_id", "movie_id", "rating", "rated_at")

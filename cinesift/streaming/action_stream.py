@@ -4,10 +4,11 @@ All of them share one pattern, which makes every micro-batch replay-safe:
 
 * the batch is validated against the static users and movies tables and cut to events whose
   log_id was never seen in an earlier batch (replays count once);
-* every output is written to ``<out>/<table>/batch_id=<N>`` with dynamic partition overwrite, so a
-  retried batch N replaces exactly what its failed attempt wrote;
-* state needed by later batches (seen events, per-pair rating history, running totals) is read
-  only from partitions with ``batch_id < N``.
+* a batch adds only its own changes, as ``<out>/<table>/batch_id=<N>`` with dynamic partition
+  overwrite, so a retried batch N replaces exactly what its failed attempt wrote. Changes are
+  combined when a table is read, and now and then folded into one part;
+* a batch is published by a mark that is written last. Readers see published batches only, so all
+  tables of a batch appear together. A published part that has gone missing is an error.
 
 Spark records a batch as done only after ``foreachBatch`` returns, so progress moves after the
 write. No watermark is set: a rating may arrive at any later time and must still count.
@@ -16,17 +17,16 @@ write. No watermark is set: a rating may arrive at any later time and must still
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.operators import events as ev
 from cinesift.operators import ratings as rt
-from cinesift.operators.ids import assign_ids
+from cinesift.operators.ids import assign_ids, max_id
 from cinesift.sources.tables import SCHEMAS, conform
 
 BatchHook = Callable[[int], None]
@@ -72,11 +72,6 @@ def _write_part(df: DataFrame, path: str, batch_id: int, by: str | None = None)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
-def _values(df: DataFrame, col: str) -> list[int]:
-    """Distinct values of a bucket column (bounded by the bucket count or the batch's id span)."""
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -84,43 +79,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """A batch-partitioned table, or None when no batch has written a row to it yet."""
-    if not _exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+#: Above every batch id: reads all published batches.
+ALL_BATCHES = 1 << 62
 
 
-def _before(spark: SparkSession, path: str, batch_id: int, schema_df: DataFrame, by: str | None = None,
-            values: list[int] | None = None) -> DataFrame:
-    """Rows written by batches before ``batch_id``, only from the ``by`` partitions in ``values``
-    when given (empty, shaped like ``schema_df``, when nothing was written yet)."""
-    stored = _read(spark, path)
-    if stored is None:
-        return schema_df.limit(0)
-    df = stored.filter(F.col("batch_id") < batch_id)
-    if by is not None:
-        df = df.filter(F.col(by).isin(values or [])).drop(by)
-    return df.drop("batch_id")
+def publish(spark: SparkSession, out: str, batch_id: int, tables: Sequence[str], marks: str = "published") -> None:
+    """Mark a batch as complete, naming those of its tables that got rows."""
+    written = [(t,) for t in tables if _exists(spark, f"{out}/{t}/batch_id={batch_id}")]
+    if written:
+        _write_part(spark.createDataFrame(written, "name string").coalesce(1), f"{out}/{marks}", batch_id)
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The snapshot written by the latest batch before ``batch_id``, or None."""
-    stored = _read(spark, path)
-    if stored is None:
+def _last_mark(spark: SparkSession, out: str, table: str, before: int, marks: str = "published") -> int | None:
+    """The latest batch before ``before`` that is published with rows of ``table``."""
+    if not _exists(spark, f"{out}/{marks}"):
         return None
-    snaps = stored.filter(F.col("batch_id") < batch_id)
-    last = snaps.agg(F.max("batch_id")).first()[0]
+    found = spark.read.schema("name string, batch_id bigint").parquet(f"{out}/{marks}")
+    last = found.where((F.col("name") == table) & (F.col("batch_id") < before)).agg(F.max("batch_id")).first()[0]
+    if last is not None and not _exists(spark, f"{out}/{table}/batch_id={last}"):
+        raise RuntimeError(f"{out}/{table} has lost what batch {last} wrote")
+    return last
+
+
+def read_batches(spark: SparkSession, out: str, table: str, schema: str, before: int = ALL_BATCHES) -> DataFrame:
+    """Rows (``schema`` and ``batch_id``) that published batches before ``before`` wrote to a table.
+
+    From the latest folded part on, when there is one. Batches run one after another, so all up to the
+    last published one are complete.
+    """
+    schema = f"{schema}, batch_id bigint"
+    last = _last_mark(spark, out, table, before)
     if last is None:
-        return None
-    return snaps.filter(F.col("batch_id") == last).drop("batch_id")
+        return spark.createDataFrame([], schema)
+    parts = spark.read.schema(schema).parquet(f"{out}/{table}").where(F.col("batch_id") <= last)
+    fold = _last_mark(spark, out, f"{table}_folded", before, "folds")
+    if fold is None:
+        return parts
+    folded = spark.read.schema(schema).parquet(f"{out}/{table}_folded").where(F.col("batch_id") == fold)
+    return folded.unionByName(parts.where(F.col("batch_id") > fold))
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    return _latest_before(spark, path, 1 << 62)
+def fold_batches(spark: SparkSession, out: str, table: str, batch_id: int, combined: DataFrame) -> None:
+    """Store ``combined``, a table's state after ``batch_id``, so that readers start from it."""
+    _write_part(combined, f"{out}/{table}_folded", batch_id)
+    publish(spark, out, batch_id, [f"{table}_folded"], "folds")
 
 
 @dataclass
@@ -132,10 +134,15 @@ class StreamConfig:
     trigger_seconds: int = 20
     available_now: bool = False
     on_batch_written: BatchHook | None = None
+    fold_every: int = 200
 
-    def start(self, stream: DataFrame, handler: Callable[[DataFrame, int], None], name: str) -> StreamingQuery:
+    def start(self, stream: DataFrame, handler: Callable[[DataFrame, int], None], name: str, table: str,
+              state: Callable[[SparkSession, str], DataFrame]) -> StreamingQuery:
+        """Run ``handler`` on every batch; ``state`` reads the combined ``table``, which is folded at times."""
         def run(batch: DataFrame, batch_id: int) -> None:
             handler(batch, batch_id)
+            if batch_id % self.fold_every == self.fold_every - 1:
+                fold_batches(stream.sparkSession, self.out, table, batch_id, state(stream.sparkSession, self.out))
             if self.on_batch_written is not None:
                 self.on_batch_written(batch_id)
 
@@ -145,37 +152,42 @@ class StreamConfig:
         return w.start()
 
 
-def _new_accepted(spark: SparkSession, batch: DataFrame, users: DataFrame, movies: DataFrame, ids_path: str,
-                  batch_id: int) -> DataFrame:
-    """Accepted events of a micro-batch whose log_id no earlier batch delivered (cached).
+def _unseen(spark: SparkSession, events: DataFrame, out: str, tables: Sequence[str], batch_id: int) -> DataFrame:
+    """Events whose log_id no earlier batch wrote to ``tables``, of which only the id range of the batch is read."""
+    lo, hi = events.agg(F.min(log_bucket()), F.max(log_bucket())).first()
+    if lo is None:
+        return events
+    for table in tables:
+        seen = read_batches(spark, out, table, "log_id bigint, log_bucket bigint", batch_id)
+        events = events.join(seen.where(F.col("log_bucket").between(lo, hi)).select("log_id"), "log_id", "left_anti")
+    return events
 
-    Earlier ids are read only from the id ranges this batch touches, and this batch's ids are
-    recorded the same way, so the check costs what the batch touches, not the whole history.
-    """
-    acc = (ev.accepted_events(conform(batch, SCHEMAS["action_log"]), users, movies)
-           .withColumn("log_bucket", log_bucket()).cache())
-    ranges = _values(acc, "log_bucket")
-    shape = spark.createDataFrame([], "log_id bigint")
-    seen = _before(spark, ids_path, batch_id, shape, "log_bucket", ranges)
-    new = acc.join(seen.select("log_id"), "log_id", "left_anti").drop("log_bucket").cache()
+
+def _new_accepted(spark: SparkSession, batch: DataFrame, users: DataFrame, movies: DataFrame, out: str,
+                  batch_id: int) -> DataFrame:
+    """Accepted events of a micro-batch whose log_id no earlier batch delivered (cached); their ids are recorded."""
+    acc = ev.accepted_events(conform(batch, SCHEMAS["action_log"]), users, movies).cache()
+    new = _unseen(spark, acc, out, ["seen_ids"], batch_id).cache()
     if not new.isEmpty():
-        _write_part(new.select("log_id").withColumn("log_bucket", log_bucket()), ids_path, batch_id, by="log_bucket")
+        _write_part(new.select("log_id").withColumn("log_bucket", log_bucket()), f"{out}/seen_ids", batch_id, by="log_bucket")
     acc.unpersist()
     return new
 
 
-def _rating_history_before(spark: SparkSession, path: str, batch_id: int, new_ratings: DataFrame) -> DataFrame:
+EVENT_SCHEMA = ("log_id bigint, user_id bigint, movie_id bigint, action_type string, rating_value double, "
+                "genres string, logged_at timestamp_ntz")
+
+
+def _rating_history_before(spark: SparkSession, out: str, batch_id: int, new_ratings: DataFrame) -> DataFrame:
     """Earlier accepted RATING events of the (user, movie) buckets that ``new_ratings`` touch."""
-    shape = conform(spark.createDataFrame([], SCHEMAS["action_log"]), SCHEMAS["action_log"])
-    buckets = _values(new_ratings.withColumn("_b", pair_bucket()), "_b")
-    return _before(spark, path, batch_id, shape, "pair_bucket", buckets)
+    buckets = [r[0] for r in new_ratings.select(pair_bucket()).distinct().collect()]  # at most PAIR_BUCKETS
+    stored = read_batches(spark, out, "rating_history", f"{EVENT_SCHEMA}, pair_bucket int", batch_id)
+    return stored.where(F.col("pair_bucket").isin(buckets)).select(*ev.EVENT_COLUMNS)
 
 
-def _record_ratings(path: str, batch_id: int, new_ratings: DataFrame) -> None:
-    if new_ratings.isEmpty():
-        return
-    _write_part(new_ratings.select(*ev.EVENT_COLUMNS).withColumn("pair_bucket", pair_bucket()), path, batch_id,
-                by="pair_bucket")
+def _record_ratings(out: str, batch_id: int, new_ratings: DataFrame) -> None:
+    _write_part(new_ratings.select(*ev.EVENT_COLUMNS).withColumn("pair_bucket", pair_bucket()),
+                f"{out}/rating_history", batch_id, by="pair_bucket")
 
 
 # --- genre weights ------------------------------------------------------------------------------
@@ -200,29 +212,28 @@ def genre_weight_deltas(new: DataFrame, old_events: DataFrame) -> DataFrame:
     return ev.genre_weights(simple.select(*cols).unionByName(plus.select(*cols)).unionByName(minus.select(*cols)))
 
 
+def weights_table(spark: SparkSession, out: str) -> DataFrame:
+    """Running weight per (user, genre): the sum of every batch's change, stamped by the last one."""
+    parts = read_batches(spark, out, "weights", "user_id bigint, genre_name string, weight double, updated_at timestamp_ntz")
+    return parts.groupBy("user_id", "genre_name").agg(F.sum("weight").alias("weight"), F.max("updated_at").alias("updated_at"))
+
+
 def stream_genre_weights(stream: DataFrame, users: DataFrame, movies: DataFrame, cfg: StreamConfig) -> StreamingQuery:
-    """Running weight per (user, genre) from the action stream; the weights table is rewritten after
-    every batch with accepted events, stamping the pairs the batch touched."""
-    spark = stream.sparkSession
-    ids_path, ratings_path, weights_path = f"{cfg.out}/seen_ids", f"{cfg.out}/rating_history", f"{cfg.out}/weights"
+    """Running weight per (user, genre) from the action stream; see :func:`weights_table`."""
+    spark, out = stream.sparkSession, cfg.out
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_accepted(spark, batch, users, movies, ids_path, batch_id)
-        if new.isEmpty():
-            new.unpersist()
-            return
-        new_r = new.filter(F.col("action_type") == "RATING")
-        old_r = _rating_history_before(spark, ratings_path, batch_id, new_r)
-        _record_ratings(ratings_path, batch_id, new_r)
-        delta = genre_weight_deltas(new, old_r)
-        stored = _latest_before(spark, weights_path, batch_id)
-        if stored is None:
-            stored = delta.limit(0).withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
-        merged = ev.accumulate_weights(stored, delta, dt.datetime.now())
-        _write_part(merged, weights_path, batch_id)
+        new = _new_accepted(spark, batch, users, movies, out, batch_id)
+        if not new.isEmpty():
+            new_r = new.filter(F.col("action_type") == "RATING")
+            old_r = _rating_history_before(spark, out, batch_id, new_r)
+            _record_ratings(out, batch_id, new_r)
+            delta = genre_weight_deltas(new, old_r).select("user_id", "genre_name", "weight")
+            _write_part(delta.withColumn("updated_at", F.lit(dt.datetime.now()).cast("timestamp_ntz")), f"{out}/weights", batch_id)
+            publish(spark, out, batch_id, ["seen_ids", "rating_history", "weights"])
         new.unpersist()
 
-    return cfg.start(stream, handle, "genre_weights")
+    return cfg.start(stream, handle, "genre_weights", "weights", weights_table)
 
 
 # --- rating state -------------------------------------------------------------------------------
@@ -241,71 +252,74 @@ def pair_rating_state(history: DataFrame) -> DataFrame:
                     "net_change"))
 
 
+def _newest(parts: DataFrame) -> DataFrame:
+    """Each (user, movie)'s row of the latest batch that wrote it."""
+    rest = [c for c in parts.columns if c not in ("user_id", "movie_id", "batch_id")]
+    return (parts.groupBy("user_id", "movie_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
+            .select("user_id", "movie_id", "_row.*"))
+
+
+def rating_state_table(spark: SparkSession, out: str) -> DataFrame:
+    """Rating state of every (user, movie) that the stream has met."""
+    return _newest(read_batches(spark, out, "rating_state", "user_id bigint, movie_id bigint, n_ratings bigint, "
+                                                            "last_rating double, net_change double"))
+
+
 def stream_rating_deltas(stream: DataFrame, users: DataFrame, movies: DataFrame, cfg: StreamConfig) -> StreamingQuery:
     """Per-pair rating state across batches: a re-rating adds only its change from the previous one."""
-    spark = stream.sparkSession
-    ids_path, hist_path, state_path = f"{cfg.out}/seen_ids", f"{cfg.out}/rating_history", f"{cfg.out}/rating_state"
+    spark, out = stream.sparkSession, cfg.out
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_all = _new_accepted(spark, batch, users, movies, ids_path, batch_id)
-        new = new_all.filter(F.col("action_type") == "RATING").cache()
-        if new.isEmpty():
-            new.unpersist()
-            new_all.unpersist()
-            return
-        old = _rating_history_before(spark, hist_path, batch_id, new)
-        _record_ratings(hist_path, batch_id, new)
-        touched = new.select("user_id", "movie_id").distinct()
-        pair_hist = old.join(touched, ["user_id", "movie_id"], "left_semi").unionByName(new)
-        fresh = pair_rating_state(ev.rating_history(pair_hist))
-        stored = _latest_before(spark, state_path, batch_id)
-        kept = stored.join(touched, ["user_id", "movie_id"], "left_anti") if stored is not None else None
-        state = fresh if kept is None else kept.unionByName(fresh)
-        _write_part(state, state_path, batch_id)
-        new.unpersist()
-        new_all.unpersist()
+        accepted = _new_accepted(spark, batch, users, movies, out, batch_id)
+        new = accepted.filter(F.col("action_type") == "RATING")
+        if not new.isEmpty():
+            old = _rating_history_before(spark, out, batch_id, new)
+            _record_ratings(out, batch_id, new)
+            touched = new.select("user_id", "movie_id").distinct()
+            history = old.join(touched, ["user_id", "movie_id"], "left_semi").unionByName(new.select(*ev.EVENT_COLUMNS))
+            _write_part(pair_rating_state(ev.rating_history(history)), f"{out}/rating_state", batch_id)
+        publish(spark, out, batch_id, ["seen_ids", "rating_history", "rating_state"])
+        accepted.unpersist()
 
-    return cfg.start(stream, handle, "rating_deltas")
+    return cfg.start(stream, handle, "rating_deltas", "rating_state", rating_state_table)
 
 
 # --- click counts -------------------------------------------------------------------------------
 
+def click_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Streamed clicks of every movie that has any."""
+    return (read_batches(spark, out, "click_counts", "movie_id bigint, click_count bigint")
+            .groupBy("movie_id").agg(F.sum("click_count").alias("click_count")))
+
+
 def stream_click_counts(stream: DataFrame, users: DataFrame, movies: DataFrame, cfg: StreamConfig) -> StreamingQuery:
-    """Per-movie counts of accepted CLICK events, rewritten after every batch that has clicks."""
-    spark = stream.sparkSession
-    ids_path, counts_path = f"{cfg.out}/seen_ids", f"{cfg.out}/click_counts"
+    """Per-movie counts of accepted CLICK events; every batch adds its own."""
+    spark, out = stream.sparkSession, cfg.out
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_all = _new_accepted(spark, batch, users, movies, ids_path, batch_id)
-        new = new_all.filter(F.col("action_type") == "CLICK")
-        if new.isEmpty():
-            new_all.unpersist()
-            return
-        delta = new.groupBy("movie_id").agg(F.count(F.lit(1)).alias("click_count"))
-        stored = _latest_before(spark, counts_path, batch_id)
-        both = delta if stored is None else stored.unionByName(delta)
-        _write_part(both.groupBy("movie_id").agg(F.sum("click_count").alias("click_count")), counts_path, batch_id)
-        new_all.unpersist()
+        new = _new_accepted(spark, batch, users, movies, out, batch_id)
+        clicks = new.filter(F.col("action_type") == "CLICK").groupBy("movie_id").agg(F.count(F.lit(1)).alias("click_count"))
+        _write_part(clicks, f"{out}/click_counts", batch_id)
+        publish(spark, out, batch_id, ["seen_ids", "click_counts"])
+        new.unpersist()
 
-    return cfg.start(stream, handle, "click_counts")
+    return cfg.start(stream, handle, "click_counts", "click_counts", click_counts)
 
 
 def click_count_table(spark: SparkSession, movies: DataFrame, out: str) -> DataFrame:
     """Every movie with its streamed click count (0 when none)."""
-    counts = latest_snapshot(spark, f"{out}/click_counts")
-    if counts is None:
-        return movies.select("movie_id", F.lit(0).cast("bigint").alias("click_count"))
-    return (movies.select("movie_id").join(counts, "movie_id", "left")
+    return (movies.select("movie_id").join(click_counts(spark, out), "movie_id", "left")
             .select("movie_id", F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count")))
 
 
 # --- ingestion ----------------------------------------------------------------------------------
 
-def upsert_by_log_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert_by_log_id(stored: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
     """Ratings upsert where the largest log_id wins across batches, whatever their arrival order.
 
     ``stored`` carries ``src_log_id`` (null for rows not written by an event); ``changes`` are
     accepted RATING events. A stored event-written row keeps its value against an older change.
+    Pairs without a stored row get ids after ``last_id``.
     """
     pair = ["user_id", "movie_id"]
     last = (changes.groupBy(*pair).agg(F.max(F.struct("log_id", "rating_value", "logged_at")).alias("_w"))
@@ -320,38 +334,52 @@ def upsert_by_log_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(wins, F.col("_lid")).otherwise(F.col("src_log_id")).alias("src_log_id"))
     existing = out.filter(F.col("rating_id").isNotNull())
     new = out.filter(F.col("rating_id").isNull()).drop("rating_id")
-    start = stored.agg(F.coalesce(F.max("rating_id"), F.lit(0))).first()[0]
-    return existing.unionByName(assign_ids(new, [F.col("user_id"), F.col("movie_id")], int(start), "rating_id")
+    return existing.unionByName(assign_ids(new, [F.col("user_id"), F.col("movie_id")], last_id, "rating_id")
                                 .select(*existing.columns))
 
 
+def accepted_log(spark: SparkSession, out: str) -> DataFrame:
+    """The accepted events of all published batches."""
+    return read_batches(spark, out, "log", EVENT_SCHEMA).select(*ev.EVENT_COLUMNS)
+
+
+def _rating_parts(spark: SparkSession, out: str, before: int = ALL_BATCHES) -> DataFrame:
+    return read_batches(spark, out, "ratings", "rating_id bigint, user_id bigint, movie_id bigint, rating double, "
+                                               "rated_at timestamp_ntz, src_log_id bigint", before)
+
+
+def ratings_table(spark: SparkSession, out: str) -> DataFrame:
+    """The stored ratings with the changes of all published batches."""
+    return _newest(_rating_parts(spark, out))
+
+
 def stream_ingest(stream: DataFrame, users: DataFrame, movies: DataFrame, ratings: DataFrame,
                   cfg: StreamConfig) -> StreamingQuery:
     """Validate raw actions, append accepted ones to the log, quarantine rejected ones with their
-    reason, and upsert stored ratings from accepted RATING events, batch by batch."""
-    spark = stream.sparkSession
-    log_path, rejected_path, ratings_path = f"{cfg.out}/log", f"{cfg.out}/rejected", f"{cfg.out}/ratings"
-    shape = conform(spark.createDataFrame([], SCHEMAS["action_log"]), SCHEMAS["action_log"])
-    initial = ratings.select(*rt.RATING_COLUMNS).withColumn("src_log_id", F.lit(None).cast("bigint"))
+    reason, and upsert stored ratings from accepted RATING events, batch by batch.
+
+    The ratings table starts as a copy of ``ratings``, written once as batch -1."""
+    spark, out = stream.sparkSession, cfg.out
+    if _last_mark(spark, out, "ratings", 0) is None:
+        _write_part(ratings.select(*rt.RATING_COLUMNS).withColumn("src_log_id", F.lit(None).cast("bigint")), f"{out}/ratings", -1)
+        publish(spark, out, -1, ["ratings"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = (ev.validate_events(conform(batch, SCHEMAS["action_log"]), users, movies)
-                     .withColumn("log_bucket", log_bucket()).cache())
-        seen = _before(spark, log_path, batch_id, shape, "log_bucket", _values(validated, "log_bucket"))
-        checked = validated.join(seen.select("log_id"), "log_id", "left_anti").cache()
-        validated.unpersist()
-        if checked.isEmpty():
-            checked.unpersist()
-            return
-        _write_part(checked.filter(~F.col("accepted")).drop("accepted", "log_bucket"), rejected_path, batch_id)
-        acc = checked.filter("accepted").select(*ev.EVENT_COLUMNS, "log_bucket")
-        _write_part(acc, log_path, batch_id, by="log_bucket")
-        stored = _latest_before(spark, ratings_path, batch_id)
-        stored = initial if stored is None else stored
-        _write_part(upsert_by_log_id(stored, ev.rating_history(acc.drop("log_bucket"))), ratings_path, batch_id)
+        validated = ev.validate_events(conform(batch, SCHEMAS["action_log"]), users, movies).cache()
+        checked = _unseen(spark, validated, out, ["log", "rejected"], batch_id).withColumn("log_bucket", log_bucket()).cache()
+        _write_part(checked.filter(~F.col("accepted")).drop("accepted"), f"{out}/rejected", batch_id, by="log_bucket")
+        accepted = checked.filter("accepted").select(*ev.EVENT_COLUMNS, "log_bucket")
+        _write_part(accepted, f"{out}/log", batch_id, by="log_bucket")
+        changes = ev.rating_history(accepted.drop("log_bucket"))
+        if not changes.isEmpty():
+            parts = _rating_parts(spark, out, batch_id)
+            touched = _newest(parts.join(changes.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_semi"))
+            _write_part(upsert_by_log_id(touched, changes, max_id(parts, "rating_id")), f"{out}/ratings", batch_id)
+        publish(spark, out, batch_id, ["rejected", "log", "ratings"])
         checked.unpersist()
+        validated.unpersist()
 
-    return cfg.start(stream, handle, "ingest")
+    return cfg.start(stream, handle, "ingest", "ratings", ratings_table)
 
 
 def drain(query: StreamingQuery) -> None:

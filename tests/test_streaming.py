@@ -7,7 +7,7 @@ from cinesift.operators import ratings as rto
 from cinesift.plans import preferences, ratings, streams
 from cinesift.streaming import action_stream as st
 from tests.compare import assert_same, rows
-from tests.streams_support import EVENTS, land, landed, log_df, movies_df, users_df
+from tests.streams_support import EVENTS, ev, land, landed, log_df, movies_df, users_df
 
 
 def batch_weights(spark):
@@ -48,7 +48,7 @@ def test_hand_worked_weights(spark):
 @pytest.mark.parametrize("seed", [0, 1, 2])
 def test_streamed_weights_equal_batch_for_any_cut_and_order(spark, seed):
     cfg = run(spark, st.stream_genre_weights, splits(seed))
-    got = streams.weights_table(spark, cfg.out).drop("updated_at").toPandas()
+    got = st.weights_table(spark, cfg.out).drop("updated_at").toPandas()
     assert rows(got) == rows(batch_weights(spark).toPandas())
 
 
@@ -59,7 +59,7 @@ def test_stop_and_restart_on_the_checkpoint(spark):
     st.drain(start_stream(spark, st.stream_genre_weights, folder, cfg))
     land(spark, batches[2:], folder, first=2)
     st.drain(start_stream(spark, st.stream_genre_weights, folder, cfg))
-    got = streams.weights_table(spark, cfg.out).drop("updated_at").toPandas()
+    got = st.weights_table(spark, cfg.out).drop("updated_at").toPandas()
     assert rows(got) == rows(batch_weights(spark).toPandas())
 
 
@@ -78,7 +78,7 @@ def test_failed_batch_is_retried_without_double_counting(spark):
         st.drain(start_stream(spark, st.stream_genre_weights, folder, cfg))
     assert state["failed"]
     st.drain(start_stream(spark, st.stream_genre_weights, folder, cfg))
-    got = streams.weights_table(spark, cfg.out).drop("updated_at").toPandas()
+    got = st.weights_table(spark, cfg.out).drop("updated_at").toPandas()
     assert rows(got) == rows(batch_weights(spark).toPandas())
 
 
@@ -87,7 +87,7 @@ def test_ingest_writes_log_rejections_and_ratings(spark):
         [(1, 1, 10, 3.0, None), (2, 2, 13, 4.0, None)], "rating_id bigint, user_id bigint, movie_id bigint, "
         "rating double, rated_at timestamp_ntz"), c), splits(7))
     validated = evo.validate_events(log_df(spark), users_df(spark), movies_df(spark))
-    log = spark.read.parquet(f"{cfg.out}/log").select(*evo.EVENT_COLUMNS)
+    log = st.accepted_log(spark, cfg.out)
     assert rows(log.toPandas()) == rows(validated.filter("accepted").select(*evo.EVENT_COLUMNS).toPandas())
     rejected = spark.read.parquet(f"{cfg.out}/rejected").select("log_id", "reject_reason")
     assert rows(rejected.toPandas()) == rows(
@@ -105,7 +105,7 @@ def test_ingest_writes_log_rejections_and_ratings(spark):
 
 def test_rating_state_equals_batch(spark):
     cfg = run(spark, st.stream_rating_deltas, splits(4))
-    got = st.latest_snapshot(spark, f"{cfg.out}/rating_state").toPandas()
+    got = st.rating_state_table(spark, cfg.out).toPandas()
     hist = evo.rating_history(evo.accepted_events(log_df(spark), users_df(spark), movies_df(spark)))
     want = st.pair_rating_state(hist).toPandas()
     assert rows(got[want.columns]) == rows(want)
@@ -119,6 +119,69 @@ def test_click_counts_equal_batch(spark):
     assert rows(got) == rows(want)
 
 
+RATINGS = "rating_id bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+
+
+def ingest(spark):
+    return lambda s, u, m, c: st.stream_ingest(s, u, m, spark.createDataFrame([(1, 1, 10, 3.0, None)], RATINGS), c)
+
+
+def test_rejected_replay_is_quarantined_once(spark):
+    cfg = run(spark, ingest(spark), [[EVENTS[9]], [EVENTS[0]], [EVENTS[9]]])
+    assert [r.log_id for r in spark.read.parquet(f"{cfg.out}/rejected").collect()] == [10]
+
+
+def test_log_without_accepted_events_is_empty(spark):
+    cfg = run(spark, ingest(spark), [[EVENTS[9]]])
+    assert st.accepted_log(spark, cfg.out).columns == evo.EVENT_COLUMNS
+    assert st.accepted_log(spark, cfg.out).isEmpty()
+    assert streams.ingested_ratings(spark, cfg.out).count() == 1
+
+
+def test_batch_shows_in_log_and_ratings_or_in_neither(spark, monkeypatch):
+    folder, cfg = land(spark, [[EVENTS[2]], [EVENTS[5]]]), streams.config(spark, "test-atomic")
+    real = st.upsert_by_log_id
+
+    def fail_on_second(stored, changes, last_id):
+        if changes.first().log_id == 6:
+            raise RuntimeError("failure injected between the two writes")
+        return real(stored, changes, last_id)
+
+    monkeypatch.setattr(st, "upsert_by_log_id", fail_on_second)
+    with pytest.raises(Exception):
+        st.drain(start_stream(spark, ingest(spark), folder, cfg))
+    assert [r.log_id for r in st.accepted_log(spark, cfg.out).collect()] == [3]
+    assert {(r.user_id, r.rating) for r in streams.ingested_ratings(spark, cfg.out).collect()} == {(1, 4.0)}
+    monkeypatch.setattr(st, "upsert_by_log_id", real)
+    st.drain(start_stream(spark, ingest(spark), folder, cfg))
+    assert {r.log_id for r in st.accepted_log(spark, cfg.out).collect()} == {3, 6}
+    assert {(r.user_id, r.rating) for r in streams.ingested_ratings(spark, cfg.out).collect()} == {(1, 4.0), (2, 5.0)}
+
+
+def test_batch_writes_only_its_changes_and_folding_keeps_the_state(spark):
+    folder, cfg = land(spark, splits(8)), streams.config(spark, "test-fold")
+    cfg.fold_every = 2
+    st.drain(start_stream(spark, st.stream_genre_weights, folder, cfg))
+    land(spark, [[ev(20, 3, 11, "CLICK", None, "Noir", 30)]], folder, first=9)
+    st.drain(start_stream(spark, st.stream_genre_weights, folder, cfg))
+    last = spark.read.parquet(f"{cfg.out}/weights").where("batch_id = 4").collect()
+    assert [(r.user_id, r.genre_name) for r in last] == [(3, "Noir")]
+    got = {(r.user_id, r.genre_name): r.weight for r in st.weights_table(spark, cfg.out).collect()}
+    want = {(r.user_id, r.genre_name): r.weight for r in batch_weights(spark).collect()}
+    want[(3, "Noir")] = want.get((3, "Noir"), 0) + last[0].weight
+    assert got == pytest.approx(want)
+
+
+def test_lost_state_is_an_error(spark):
+    cfg = run(spark, st.stream_click_counts, [[EVENTS[0]]])
+    st.publish(spark, cfg.out, 5, ["click_counts"])  # no such part: nothing to publish
+    assert st.click_counts(spark, cfg.out).count() == 1
+    lost = streams.config(spark, "test-lost")
+    spark.read.parquet(f"{cfg.out}/published").write.partitionBy("batch_id").parquet(f"{lost.out}/published")
+    with pytest.raises(RuntimeError, match="has lost"):
+        st.click_counts(spark, lost.out)
+
+
 def test_stream_jobs_match_sql_at_sf001(spark, sf001):
     assert_same(streams.stream_rating_deltas(spark, sf001), sf001, streams.STREAM_RATING_DELTAS_SQL)
     assert_same(streams.stream_click_counts(spark, sf001), sf001, ratings.REFRESH_CLICK_COUNT_SQL)
