@@ -40,7 +40,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["'
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CONTEXT = re.compile(r"""\b(?:password|passwd|passphrase|pwd|secret|token|credentials?|api[ _-]?key)\b["']?"""
+# A credential word that signs join to further words ("password-protected") is prose, not followed by a value.
+_CONTEXT = re.compile(r"""\b(?:password|passwd|passphrase|pwd|secret|token|credentials?|api[ _-]?key)\b"""
+                      r"""(?!(?:[-/.,;()]++[a-z]++){1,8}[-/.,:;()!?]*+(?:[\s"'`]|$))["']?"""
                       r"""(?: (?:is|was)\b)?[ \t]{0,8}[:=]?[ \t]{0,8}["'`]?([^\s"'`]{6,})""", re.IGNORECASE | re.ASCII)
 
 
@@ -96,7 +98,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
         value = m[1].rstrip(".,;:!?)")
         start, end = m.start(1), m.start(1) + len(value)
         # An ordinary word after "password" is prose; a value mixes letters with digits or signs.
-        if value.isalpha() or not re.search(r"[0-9]", value) or any(a < end and start < b for a, b in taken):
+        if value.isalpha() or any(a < end and start < b for a, b in taken):
             continue
         if (cost := guess_cost(value)) >= MIN_GUESSES_LOG10:
             out.append(("credential", start, end, cost))
