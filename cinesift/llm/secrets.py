@@ -1,7 +1,8 @@
 """Secret scans: key patterns, and guess costs for values that stand in a credential context.
 
 Assignments to credential names, cloud access keys and long hexadecimal strings are always
-reported. A value that merely follows a credential word ("the password is ...") is reported if it
+reported. If an assigned value goes on after the characters that keys are made of, all of it is
+reported as well. A value that merely follows a credential word ("the password is ...") is reported if it
 would take many guesses: a shortest-path search splits it into words, dates, repeats, keyboard
 walks and brute-force spans, and the cheapest split is its cost.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -44,6 +46,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(r"""\b(?:password|passwd|passphrase|pwd|secret|token|credentials?|api[ _-]?key)\b"""
                       r"""(?!(?:[-/.,;()]++[a-z]++){1,8}[-/.,:;()!?]*+(?:[\s"'`]|$))["']?"""
                       r"""(?: (?:is|was)\b)?[ \t]{0,8}[:=]?[ \t]{0,8}["'`]?([^\s"'`]{6,})""", re.IGNORECASE | re.ASCII)
+_VALUE = re.compile(r"""[^\s"'`]*""")
 
 
 def _brute(char: str) -> float:
@@ -87,6 +90,15 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def _values(text: str, starts: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Start and end of values that run to the next blank or quote; one that starts inside another is part of it."""
+    done = 0
+    for start in starts:
+        if start >= done:
+            done = _VALUE.match(text, start).end()
+            yield start, start + len(text[start:done].rstrip(".,;:!?)"))
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, guess cost) of each find by start, then kind; positions in code points."""
     found = [("assign", *m.span(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -94,14 +106,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
     found += [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
     taken = [x[1:3] for x in found]
     out = [(kind, a, b, guess_cost(value)) for kind, a, b, value in found]
-    for m in _CONTEXT.finditer(text):
-        value = m[1].rstrip(".,;:!?)")
-        start, end = m.start(1), m.start(1) + len(value)
-        # An ordinary word after "password" is prose; a value mixes letters with digits or signs.
-        if value.isalpha() or any(a < end and start < b for a, b in taken):
-            continue
-        if (cost := guess_cost(value)) >= MIN_GUESSES_LOG10:
-            out.append(("credential", start, end, cost))
+    for pattern, group in ((_ASSIGN, 2), (_CONTEXT, 1)):
+        for start, end in _values(text, (m.start(group) for m in pattern.finditer(text))):
+            if any(a <= start and end <= b for a, b in taken):
+                continue
+            value = text[start:end]
+            cost = guess_cost(value)
+            # What is assigned is a secret whatever it costs; an ordinary word after "password" is prose.
+            if len(value) >= 6 if pattern is _ASSIGN else cost >= MIN_GUESSES_LOG10 and not value.isalpha():
+                out.append(("credential", start, end, cost))
+                taken.append((start, end))
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
