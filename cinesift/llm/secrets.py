@@ -43,9 +43,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["'
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # A credential word that signs join to further words ("password-protected") is prose, not followed by a value.
-_CONTEXT = re.compile(r"""\b(?:password|passwd|passphrase|pwd|secret|token|credentials?|api[ _-]?key)\b"""
-                      r"""(?!(?:[-/.,;()]++[a-z]++){1,8}[-/.,:;()!?]*+(?:[\s"'`]|$))["']?"""
-                      r"""(?: (?:is|was)\b)?[ \t]{0,8}[:=]?[ \t]{0,8}["'`]?([^\s"'`]{6,})""", re.IGNORECASE | re.ASCII)
+# The value is only looked at, as it may be the credential word of the next one ("secret password is ...").
+_CONTEXT = re.compile(r"""(?<![A-Za-z0-9])(?:password|passwd|passphrase|pwd|secret|token|credentials?|api[ _-]?key)\b"""
+                      r"""(?!(?:[-/.,;()]++[a-z]++){1,8}[-/.,:;()!?]*+(?:[\s"'`]|$))(?=["']?"""
+                      r"""(?: (?:is|was)\b)?[ \t]{0,8}[:=]?[ \t]{0,8}["'`]?([^\s"'`]{6}))""", re.IGNORECASE | re.ASCII)
 _VALUE = re.compile(r"""[^\s"'`]*""")
 
 
@@ -99,23 +100,33 @@ def _values(text: str, starts: Iterable[int]) -> Iterator[tuple[int, int]]:
             yield start, start + len(text[start:done].rstrip(".,;:!?)"))
 
 
+def _uncovered(values: Iterable[tuple[int, int]], found: list[tuple[str, int, int, float]]) -> Iterator[tuple[int, int]]:
+    """The values, in order of their start, that no single find covers from start to end."""
+    spans, at, reach = sorted(x[1:3] for x in found), 0, 0
+    for start, end in values:
+        while at < len(spans) and spans[at][0] <= start:
+            reach = max(reach, spans[at][1])
+            at += 1
+        if end > reach:
+            yield start, end
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, guess cost) of each find by start, then kind; positions in code points."""
-    found = [("assign", *m.span(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    assigned = list(_ASSIGN.finditer(text))
+    found = [("assign", *m.span(), m[2]) for m in assigned if len(m[2]) >= 6]
     found += [("access", *m.span(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
-    taken = [x[1:3] for x in found]
     out = [(kind, a, b, guess_cost(value)) for kind, a, b, value in found]
-    for pattern, group in ((_ASSIGN, 2), (_CONTEXT, 1)):
-        for start, end in _values(text, (m.start(group) for m in pattern.finditer(text))):
-            if any(a <= start and end <= b for a, b in taken):
-                continue
-            value = text[start:end]
-            cost = guess_cost(value)
-            # What is assigned is a secret whatever it costs; an ordinary word after "password" is prose.
-            if len(value) >= 6 if pattern is _ASSIGN else cost >= MIN_GUESSES_LOG10 and not value.isalpha():
-                out.append(("credential", start, end, cost))
-                taken.append((start, end))
+    for start, end in _uncovered(_values(text, (m.start(2) for m in assigned)), out):
+        # What is assigned is a secret whatever it costs.
+        if end - start >= 6:
+            out.append(("credential", start, end, guess_cost(text[start:end])))
+    for start, end in _uncovered(_values(text, (m.start(1) for m in _CONTEXT.finditer(text))), out):
+        # An ordinary word after "password" is prose; a value mixes letters with digits or signs.
+        value = text[start:end]
+        if not value.isalpha() and (cost := guess_cost(value)) >= MIN_GUESSES_LOG10:
+            out.append(("credential", start, end, cost))
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
