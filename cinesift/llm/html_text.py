@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 #: Elements whose text no browser shows as text of the page.
 HIDDEN = {"head", "title", "script", "style", "template", "noscript", "textarea", "select", "svg", "math", "object",
           "iframe", "canvas", "audio", "video"}
+#: Elements that can stand in a head, with and without content; any other, or text, ends a head that is still open.
+HEAD_PARTS = {"title", "style", "script", "noscript", "template", "noframes"}
+HEAD_TAGS = {"html", "head", "meta", "link", "base", "basefont", "bgsound"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that run within a line; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -76,9 +79,11 @@ class _Tree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            if tag == self.hidden[-1]:
+            in_head = self.hidden == ["head"]
+            if tag in HEAD_PARTS if in_head else tag == self.hidden[-1]:
                 self.hidden.append(tag)
-            if not (self.hidden[0] == "head" and tag == "body"):
+            ends_head = in_head and tag not in HEAD_PARTS | HEAD_TAGS or self.hidden[0] == "head" and tag == "body"
+            if not ends_head:
                 return
             self.hidden = []
         if tag in HIDDEN:
@@ -113,6 +118,8 @@ class _Tree(HTMLParser):
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.pop()
+            elif tag == "head" == self.hidden[0]:
+                self.hidden = []
         elif tag == "a":
             self.linked = max(0, self.linked - 1)
         elif tag not in INLINE and tag not in VOID:
@@ -122,6 +129,8 @@ class _Tree(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.run.append(data)
             if size := len(data.strip()):
