@@ -32,6 +32,14 @@ SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.9, "shor
 CONTEXT_GAIN = 0.3
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
+#: Countries by the characters of their account numbers, spaces not counted.
+IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -40,7 +48,11 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Each country's length, so that a word after the number is not taken in; looked at only, so that a wrong start hides none.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?=((?:" + "|".join(
+    rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{size // 4 - 1}}}"
+    + (rf" ?[A-Z0-9]{{{size % 4}}}" if size % 4 else "")
+    for size, countries in IBAN_SIZES.items()) + r")(?![A-Za-z0-9])))")
 _IDENTITY = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 
@@ -84,7 +96,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         found += [("card", a, b) for a, b, d in runs if len(d) >= 16]
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
         taken = [(a, b) for _, a, b in found]
-        more = [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        more = [("iban", *m.span(1)) for m in _IBAN.finditer(text) if mod97(m[1].replace(" ", ""))]
         more += [("short_card", a, b) for a, b, d in runs if len(d) < 16]
         more += [("identity_number", *m.span()) for m in _IDENTITY.finditer(text)]
         found += [x for x in more if not any(a < x[2] and x[1] < b for a, b in taken)] if more else []
