@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import (fingerprints, html_text, line_rules, mixing, near_duplicates, personal_data, pieces,
-                          quality, secrets, token_counts)
+from cinesift.llm import (alignment, fingerprints, html_text, line_rules, mixing, near_duplicates, personal_data, pieces,
+                          quality, secrets, token_counts, toxicity, word_runs)
 from cinesift.session import new_work_path
 
 
@@ -93,3 +93,44 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Component of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(documents(spark, root))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Number of word runs of every text, its longest one, and digests of all runs and of the text without repeats."""
+    found = word_runs.find_word_runs(docs)
+    # The longest run comes first; of equally long ones the earliest, then that of the smallest period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "collapsed", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("longest"),
+                        F.array_join(lines, "").alias("lines")).select(
+        "doc_id", "n_runs", F.col("longest.start").alias("start"), (-F.col("longest.shorter")).alias("length"),
+        F.col("longest.period").alias("period"), F.expr("-1000 * longest.shorter div longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+TOXICITY_THRESHOLD = 0.3
+#: Documents whose toxicity labels are kept for measuring the model.
+TOXICITY_HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the three quarters of the labels that aren't held out."""
+    docs = documents(spark, root)
+    model = toxicity.train_toxicity_model(docs, spark.read.parquet(f"{root}/labels.parquet"), ~F.expr(TOXICITY_HELD_OUT))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.expr(TOXICITY_HELD_OUT).alias("held_out"), "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """Token groups of every document between two tokenizers, and how common its linked token pairs are."""
+    file_a, file_b = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    path = new_work_path(spark, "aligned-tokens")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    (alignment.align_tokens(documents(spark, root), file_a, file_b)
+     .withColumn("groups_sha256", digest).drop("groups")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+    aligned = spark.read.parquet(path)
+    found = alignment.count_links(aligned, alignment.pair_counts(aligned, len(alignment.Side(file_b).tokens)))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
