@@ -8,8 +8,10 @@ the same bytes on either side.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from cinesift.session import new_work_path
 
 #: Characters of texts that are aligned together, and pairs of ids whose counts are sent to the tasks at once.
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 250_000
 PAIRS_AT_ONCE = 2_000_000
 _SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
            "links array<bigint>, times array<int>")
@@ -33,34 +35,69 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class Side:
-    """A tokenizer with the bytes of each of its ids. ``encode`` takes texts without their leading space."""
+class PieceSide:
+    """A SentencePiece model that puts a space before each text, with the bytes of each of its ids."""
 
     def __init__(self, file: str) -> None:
-        if file.endswith(".model"):
-            from sentencepiece import SentencePieceProcessor
-
-            model = SentencePieceProcessor(model_file=file)
-            self.tokens = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-                           else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))]
-            self.encode = partial(model.encode, num_threads=1)
-        else:
-            from tokenizers import Tokenizer
-
-            model = Tokenizer.from_file(file)
-            model.encode_special_tokens = True
-            alphabet, special = byte_level_alphabet(), model.get_added_tokens_decoder()
-            words = [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
-            self.tokens = [w.encode() if i in special else bytes(map(alphabet.__getitem__, w)) for i, w in enumerate(words)]
-            self.encode = lambda texts: [
-                x.ids for x in model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=file)
+        self.tokens = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                       else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))]
+        self.sizes = np.array([len(t) for t in self.tokens])
+        self.encode = partial(model.encode, num_threads=1)
+
+
+class ByteSide:
+    """A byte-level merge tokenizer, applied to a space and each text, with the bytes of each of its ids.
+
+    Merges are looked up by the bytes that they give, which needs ids in the order of the merges. Texts
+    with white space too long for the split pattern are encoded by the file's own library.
+    """
+
+    SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+    def __init__(self, file: str) -> None:
+        from tiktoken import Encoding
+
+        self.file, self.library = file, None
+        with open(file, encoding="utf-8") as source:
+            content = json.load(source)
+        alphabet, vocabulary = byte_level_alphabet(), content["model"]["vocab"]
+        merges = [m if isinstance(m, str) else " ".join(m) for m in content["model"]["merges"]]
+        ids = [vocabulary[m.replace(" ", "")] for m in merges]
+        if content["pre_tokenizer"]["type"] != "ByteLevel" or ids != sorted(ids):
+            raise ValueError(f"{file} is no byte-level tokenizer with ids in the order of its merges")
+        special = {x["content"]: x["id"] for x in content["added_tokens"]}
+        ranks = {bytes(map(alphabet.__getitem__, w)): i for w, i in vocabulary.items() if w not in special}
+        self.tokens = [b""] * (1 + max([*ranks.values(), *special.values()]))
+        for token, i in ranks.items():
+            self.tokens[i] = token
         self.sizes = np.array([len(t) for t in self.tokens])
+        self.model = Encoding(file, pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [self._encode(" " + text) for text in texts]
+
+    def _encode(self, text: str) -> list[int]:
+        try:
+            return self.model.encode(text, disallowed_special=())
+        except ValueError:
+            if self.library is None:
+                from tokenizers import Tokenizer
+
+                self.library = Tokenizer.from_file(self.file)
+                self.library.encode_special_tokens = True
+            return self.library.encode(text, add_special_tokens=False).ids
+
+
+Side = ByteSide | PieceSide
 
 
 def _frame(ids: list[list[int]], side: Side, begins: np.ndarray, name: str) -> pd.DataFrame:
     """A row for each token: its text, the bytes where it starts and ends (over all texts), and its id."""
     counts = [len(x) for x in ids]
-    flat = np.fromiter((i for own in ids for i in own), np.int64, sum(counts))
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(counts))
     ends = np.cumsum(side.sizes[flat])
     text = np.repeat(np.arange(len(ids)), counts)
     own = np.concatenate([[0], ends])[np.cumsum([0, *counts])[:-1]]
@@ -120,7 +157,7 @@ class Aligner:
 
 
 def _align(batches: Iterator[pa.RecordBatch], file_a: str, file_b: str) -> Iterator[pa.RecordBatch]:
-    aligner = Aligner(Side(file_a), Side(file_b))
+    aligner = Aligner(ByteSide(file_a), PieceSide(file_b))
     n_b = len(aligner.b.tokens)
     for batch in batches:
         lengths = np.cumsum(batch.column(2).to_numpy())

@@ -132,5 +132,5 @@ def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
      .withColumn("groups_sha256", digest).drop("groups")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     aligned = spark.read.parquet(path)
-    found = alignment.count_links(aligned, alignment.pair_counts(aligned, len(alignment.Side(file_b).tokens)))
+    found = alignment.count_links(aligned, alignment.pair_counts(aligned, len(alignment.PieceSide(file_b).tokens)))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -36,7 +36,7 @@ def _walk(a, b):
 def test_alignment_equals_a_walk_along_both_sequences(spark, monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
     file_a, file_b = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
-    a, b = alignment.Side(file_a), alignment.Side(file_b)
+    a, b = alignment.ByteSide(file_a), alignment.PieceSide(file_b)
     want, counts = {}, Counter()
     for i, text in enumerate(TEXTS):
         ids = [side.encode([text])[0] if text else [] for side in (a, b)]
@@ -63,6 +63,16 @@ def test_alignment_equals_a_walk_along_both_sequences(spark, monkeypatch):
             assert r.n_best == sum(counts[x] == best[x[1]] for x in links) and r.count_sum == sum(counts[x] for x in links)
 
 
+def test_byte_level_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    library.encode_special_tokens = True
+    texts = [t for t in TEXTS if t] + ["we'll 'tis 12345 a\u00a0b\u3000 c  ", "it's " + " " * 2_000_000 + "x", "\n" * 5]
+    assert alignment.ByteSide(file).encode(texts) == [library.encode(" " + t, add_special_tokens=False).ids for t in texts]
+
+
 def test_empty_tables(spark):
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.createDataFrame([], "doc_id bigint, text string")
