@@ -15,7 +15,7 @@ WS = "\t\n\x0b\f\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B))
 
 def bad_email(e):
     return (e is None or len(e) > 100 or any(ch in WS for ch in e)
-            or re.fullmatch(r"[^@]+@[^@]*\.[^@]*", e, flags=re.S) is None)
+            or re.fullmatch(r"[^@]+@[^@.]+(\.[^@.]+)+", e, flags=re.S) is None)
 
 
 def brute_signups(users, signups):
@@ -51,7 +51,7 @@ def brute_edits(users, edits):
         n = e["username"]
         if e["user_id"] not in name or n is None or n == "" or len(n) > 50:
             continue
-        if any(v == n and uid != e["user_id"] for uid, v in name.items()):
+        if n != name[e["user_id"]] and n in name.values():
             continue
         name[e["user_id"]] = n
     return name
@@ -80,14 +80,25 @@ def test_edits_match_one_at_a_time(spark, request, root_fixture):
 T0 = dt.datetime(2026, 1, 1)
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_chained_conflicts(spark, seed):
-    # made-up accounts and requests with few names so that conflicts chain across rounds
+def _users(spark, names):
+    rows = [(i, n, f"{i}@mail.example", T0) for i, n in enumerate(names, 1)]
+    return spark.createDataFrame(rows, SCHEMAS["app_users"])
+
+
+def _edits(spark, rows):
+    return spark.createDataFrame([(k, u, n, T0 + dt.timedelta(seconds=k)) for k, (u, n) in enumerate(rows)], SCHEMAS["profile_edits"])
+
+
+@pytest.mark.parametrize("replayed", [ac.REPLAYED, 0], ids=["replayed", "in rounds"])
+@pytest.mark.parametrize("seed", range(3))
+def test_chained_conflicts(spark, seed, replayed, monkeypatch):
+    # made-up accounts and requests with few names, some held by several accounts, so that conflicts chain
+    monkeypatch.setattr(ac, "REPLAYED", replayed)
     rnd = random.Random(seed)
     names = ["ann", "bob", "cy", "Ann", "dee", "ann "]
-    users = [{"user_id": i + 1, "username": n, "email": f"{n.strip() or 'x'}{i}@mail.example", "created_at": T0}
-             for i, n in enumerate(names[:3])]
-    edits = [{"edit_id": k, "user_id": rnd.randint(1, 4), "username": rnd.choice(names + ["", None]),
+    users = [{"user_id": i + 1, "username": n, "email": f"{n}{i}@mail.example", "created_at": T0}
+             for i, n in enumerate(["ann", "bob", "cy", "ann", "bob", "eve"])]
+    edits = [{"edit_id": k, "user_id": rnd.randint(1, 7), "username": rnd.choice(names + ["", None]),
               "edited_at": T0 + dt.timedelta(seconds=rnd.randint(0, 6))} for k in range(1, 30)]
     signups = [{"signup_id": k, "username": rnd.choice(names + ["", None, "x" * 51]),
                 "email": rnd.choice(["a@b.c", "A@b.c", "b@c.d", "bad", "c@d.e", None, "a b@c.d", "ann0@mail.example"]),
@@ -99,4 +110,36 @@ def test_chained_conflicts(spark, seed):
     assert {r.user_id: r.username for r in final.collect()} == brute_edits(users, edits)
     got = {r.signup_id: (r.accepted, r.reject_reason, r.user_id) for r in ac.register_users(udf, sdf).collect()}
     assert got == brute_signups(users, signups)
-    assert final.filter(F.col("username").isNull()).count() == 0
+
+
+def test_a_shared_name_is_free_once_nobody_has_it(spark):
+    final, decisions = ac.apply_username_edits(
+        _users(spark, ["ann", "ann", "cy"]), _edits(spark, [(2, "bob"), (3, "ann"), (1, "ann"), (1, "dee"), (3, "ann")]))
+    assert {r.user_id: r.username for r in final.collect()} == {1: "dee", 2: "bob", 3: "ann"}
+    assert [r.reason for r in sorted(decisions.collect())] == [None, "name_taken", None, None, None]
+
+
+def test_domains_need_parts_between_their_dots(spark):
+    mails = ["a@.", "a@x.", "a@x..y", "a@x", "a@.x.y", "a@x.y", "a@x.y.z", "a@@x.y", "a@x.y\n"]
+    signups = spark.createDataFrame([(k, f"n{k}", m, T0) for k, m in enumerate(mails)], SCHEMAS["signups"])
+    got = {r.signup_id: r.reject_reason for r in ac.register_users(_users(spark, ["ann"]), signups).collect()}
+    assert [mails[k] for k, reason in sorted(got.items()) if reason is None] == ["a@x.y", "a@x.y.z"]
+
+
+def test_a_long_chain_of_requests(spark):
+    # Each request shares its e-mail with the one before it or its name with the one after it.
+    rows = [(k, f"n{(k + 1) // 2}", f"{k // 2}@x.y", T0) for k in range(10_000)]
+    got = ac.register_users(_users(spark, ["ann"]), spark.createDataFrame(rows, SCHEMAS["signups"])).collect()
+    want = brute_signups([{"email": "1@mail.example", "username": "ann", "user_id": 1}],
+                         [dict(zip(["signup_id", "username", "email", "requested_at"], r)) for r in rows])
+    assert {r.signup_id: (r.accepted, r.reject_reason, r.user_id) for r in got} == want
+
+
+def test_new_tables_land_in_the_given_folder(spark, sf0001, tmp_path):
+    ap.register_users(spark, sf0001, f"{tmp_path}/signups")
+    ap.apply_profile_edits(spark, sf0001, f"{tmp_path}/edits")
+    users = read_table(spark, sf0001, "app_users").count()
+    accepted = spark.read.parquet(f"{tmp_path}/signups/decisions").where("accepted").count()
+    assert accepted > 0 and spark.read.parquet(f"{tmp_path}/signups/users").count() == users + accepted
+    assert spark.read.parquet(f"{tmp_path}/edits/users").count() == users
+    assert spark.read.parquet(f"{tmp_path}/edits/rejections").where("reason is null").count() == 0
