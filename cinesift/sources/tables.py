@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinesift.sources.csv_records import read_csv_records
+
 EMBEDDING = T.ArrayType(T.FloatType())
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -138,35 +140,22 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame,
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog CSV file (header, UTF-8, quoted multi-line fields) into the catalog_feed shape.
+    """Read a catalog CSV file (see :func:`read_csv_records`) into the catalog_feed shape.
 
-    All fields are read as text and cast afterwards, so the columns may come in any order and
-    extra columns are ignored. Line numbers follow the file order within each file.
+    Columns may come in any order; missing ones are null and extra ones are ignored. Without a
+    ``line_no`` column, lines are numbered in file order.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", "UTF-8").csv(path))
-    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
-    if "line_no" not in raw.columns:
-        raw = raw.withColumn("line_no", F.monotonically_increasing_id() + 1)
-    schema = SCHEMAS["catalog_feed"]
-    cols = []
-    for f in schema.fields:
-        if f.name not in raw.columns:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(F.nullif(F.col(f.name), F.lit("")).alias(f.name))
-        else:
-            cols.append(F.col(f.name).cast("string").try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    raw = read_csv_records(spark, path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in raw.columns
+                        else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["catalog_feed"].fields])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ratings CSV file with ``userId, movieId, rating`` (and an optional ``timestamp``)."""
-    raw = spark.read.option("header", True).csv(path)
-    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
+    raw = read_csv_records(spark, path)
     ts = F.col("timestamp").try_cast("bigint") if "timestamp" in raw.columns else F.lit(None).cast("bigint")
     return raw.select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        "line_no",
         F.col("userId").try_cast("bigint").alias("ml_user_id"),
         F.col("movieId").try_cast("bigint").alias("ml_movie_id"),
         F.col("rating").try_cast("double").alias("rating"),

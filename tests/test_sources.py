@@ -1,9 +1,15 @@
+import csv
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from cinesift.functions.columns import parse_vector_text, vector_text
 from tests.compare import rows
 from cinesift.session import new_work_path
 from cinesift.sources import read_table
+from cinesift.plans.catalog import load_csv_files
+from cinesift.sources.csv_records import read_csv_records
 from cinesift.sources.tables import read_catalog_csv, read_ratings_csv
 
 
@@ -37,3 +43,41 @@ def test_vector_text_round_trip(spark):
     bad = spark.createDataFrame([("[1, 2, x]",), ("nan",), ("[]",), ("[1,2]",), (" [ 1 , 2 , 3 ] ",)], "t string")
     got = [r.v for r in bad.select(parse_vector_text("t", 3).alias("v")).collect()]
     assert got == [None, None, None, None, [1.0, 2.0, 3.0]]
+
+
+# Made-up fields with everything that quoting has to keep.
+FIELDS = ["a", "NA", " x ", "l1\nl2", 'q"uo"te', '"', "c,d", "\n", "", "\u00e9\r\nz", "\\", 'a\\"b', "#c", "null", "  ", '"\n"', ",\n,"]
+
+
+@pytest.mark.parametrize("end,encoding", [("\n", "utf-8-sig"), ("\r\n", "utf-8")])
+def test_csv_files_are_read_by_many_tasks(spark, tmp_path, end, encoding):
+    draw = random.Random(3)
+    rows = [[str(i), *draw.choices(FIELDS, k=3)] for i in range(2000)]
+    for name, own in (("1.csv", rows[:1500]), ("2.csv", rows[1500:])):
+        with open(tmp_path / name, "w", encoding=encoding, newline="") as file:
+            writer = csv.writer(file, lineterminator=end)
+            writer.writerows([["i", "a", "b", "c"], *own])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        found = read_csv_records(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        got = [[r.i, r.a, r.b, r.c] for r in found.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == [[x or None for x in row] for row in rows]
+
+
+def test_a_new_service_from_two_files(spark, tmp_path):
+    (tmp_path / "catalog.csv").write_text("ml_movie_id,title,overview,embedding\n9,Nine,\"two\nlines\",\n4,\" Four\",,\n9,Again,,\n5,,x,\n")
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n7,9,4.0,1\n7,9,1.0,2\n8,9,3.0,3\n8,4,9,4\n8,77,5,5\n")
+    out = f"{tmp_path}/out"
+    got = load_csv_files(spark, str(tmp_path / "catalog.csv"), str(tmp_path / "ratings.csv"), out)
+    assert [(r.movie_id, r.title, r.overview, r.n_ratings, r.avg_rating) for r in got.orderBy("movie_id").collect()] == [
+        (1, " Four", None, 0, 0.0), (2, "Nine", "two\nlines", 2, 3.5)]
+    reasons = {name: [r.reject_reason for r in spark.read.parquet(f"{out}/{name}").collect()]
+               for name in ("rejected_catalog_lines", "rejected_rating_lines", "unmapped_rating_lines")}
+    assert reasons == {"rejected_catalog_lines": ["missing_title"], "rejected_rating_lines": ["rating_out_of_range"],
+                       "unmapped_rating_lines": ["unknown_movie"]}
+    assert spark.read.parquet(f"{out}/app_users").count() == 2 and spark.read.parquet(f"{out}/ratings").count() == 2
+    assert {r.metric: r.value for r in spark.read.parquet(f"{out}/report").collect()}["movies_inserted"] == 2
