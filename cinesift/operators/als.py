@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.operators.ids import assign_ids
 from cinesift.operators.windows import top_k_per_group
 
 ALS_RANK = 10
@@ -23,46 +25,65 @@ BLOCK = 2048
 _INT_MAX = 2**31 - 1
 
 
-def als_input(training: DataFrame) -> DataFrame:
-    """(user_id INT, movie_id INT, rating FLOAT) for MLlib, whose ids must fit 32 bits.
+@dataclass
+class FactorModel:
+    """Factors by the ids of the training set: users ``(user_id, features)``, movies ``(movie_id, features)``."""
 
-    Ids outside the 32-bit range would be silently corrupted by the cast, so they fail loudly:
-    ``raise_error`` stops the task that meets one.
-    """
-    ok = F.col("user_id").between(0, _INT_MAX) & F.col("movie_id").between(0, _INT_MAX)
-    return (training.filter(F.col("rating").isNotNull())
-            .select(F.when(ok, F.col("user_id")).otherwise(F.raise_error(F.lit("user or movie id beyond 32 bits")))
-                    .cast("int").alias("user_id"),
-                    F.col("movie_id").cast("int").alias("movie_id"),
-                    F.col("rating").cast("float").alias("rating")))
+    users: DataFrame
+    movies: DataFrame
+
+
+def _numbers(training: DataFrame, column: str) -> DataFrame:
+    """``(id, number)``: the ids of a column, numbered from 1 in their order."""
+    ids = training.select(F.col(column).alias("id")).distinct()
+    return assign_ids(ids, [F.col("id")], 0, "number")
+
+
+def _fits(training: DataFrame) -> bool:
+    both = F.array("user_id", "movie_id")
+    least, most = training.agg(F.min(F.array_min(both)), F.max(F.array_max(both))).first()
+    return least >= 0 and most <= _INT_MAX
 
 
 def fit_als(training: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_ITERATIONS, reg: float = ALS_REG,
-            seed: int = ALS_SEED) -> ALSModel | None:
-    """Fit explicit-feedback ALS; ``None`` when there are no training rows."""
-    data = als_input(training)
+            seed: int = ALS_SEED) -> FactorModel | None:
+    """Fit explicit-feedback ALS; ``None`` when there are no training rows.
+
+    MLlib takes ids of 32 bits. If an id of the training set doesn't fit, users and movies are numbered
+    for the fit and their factors get the ids back.
+    """
+    data = training.filter(F.col("rating").isNotNull()).select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
     if data.isEmpty():
         return None
+    numbers = None if _fits(data) else {c: _numbers(data, c) for c in ("user_id", "movie_id")}
+    for column, known in (numbers or {}).items():
+        data = data.join(known.withColumnRenamed("id", column), column).drop(column).withColumnRenamed("number", column)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_id", itemCol="movie_id",
               ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False)
-    return als.fit(data)
+    model = als.fit(data.select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), "rating"))
+
+    def named(found: DataFrame, column: str) -> DataFrame:
+        found = found.select(F.col("id").cast("bigint").alias("number"), "features")
+        if numbers is None:
+            return found.withColumnRenamed("number", column)
+        return found.join(numbers[column], "number").select(F.col("id").alias(column), "features")
+
+    return FactorModel(named(model.userFactors, "user_id"), named(model.itemFactors, "movie_id"))
 
 
-def factors(model: ALSModel) -> DataFrame:
+def factors(model: FactorModel) -> DataFrame:
     """User and movie factors: ``(kind, id, features)``."""
-    u = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
-    m = model.itemFactors.select(F.lit("movie").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
+    u = model.users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
+    m = model.movies.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "features")
     return u.unionByName(m).select("kind", "id", F.col("features").cast("array<float>").alias("features"))
 
 
-def top_n(model: ALSModel, n: int = TOP_N, block: int = BLOCK) -> DataFrame:
+def top_n(model: FactorModel, n: int = TOP_N, block: int = BLOCK) -> DataFrame:
     """Each trained user's ``n`` best movies by factor dot product: rank 1.. by score desc, movie_id asc.
 
     Rated movies are not excluded and scores are not clipped. See :func:`top_n_from_factors`.
     """
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
-    movies = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
-    return top_n_from_factors(users, movies, n, block)
+    return top_n_from_factors(model.users, model.movies, n, block)
 
 
 def top_n_from_factors(users: DataFrame, movies: DataFrame, n: int = TOP_N, block: int = BLOCK) -> DataFrame:
@@ -109,11 +130,18 @@ def stamp_batch(lists: DataFrame, run_at: dt.datetime) -> DataFrame:
                         F.lit(run_at).cast("timestamp_ntz").alias("batch_run_at"))
 
 
-def training_rmse(model: ALSModel, training: DataFrame) -> tuple[float, float]:
+def predictions(model: FactorModel, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (user_id, movie_id, ...) whose user and movie the model knows, with its ``prediction``."""
+    product = F.aggregate(F.zip_with("_u", "_m", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, x: total + x)
+    return (pairs.join(model.users.withColumnRenamed("features", "_u"), "user_id")
+            .join(model.movies.withColumnRenamed("features", "_m"), "movie_id")
+            .withColumn("prediction", product).drop("_u", "_m"))
+
+
+def training_rmse(model: FactorModel, training: DataFrame) -> tuple[float, float]:
     """(RMSE of the model, RMSE of predicting the global mean) on the training rows."""
-    data = als_input(training)
-    pred = model.transform(data)
-    mean = data.agg(F.avg("rating")).first()[0]
-    row = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("m"),
-                   F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("b")).first()
+    mean = training.agg(F.avg("rating")).first()[0]
+    row = predictions(model, training.filter(F.col("rating").isNotNull())).agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("m"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("b")).first()
     return float(row["m"]), float(row["b"])

@@ -87,3 +87,13 @@ def test_blocked_top_n_equals_brute_force_across_blocks(spark):
         s = mf32 @ uf32[u]
         want = sorted(range(len(mf)), key=lambda m: (-s[m], m))[:5]
         assert list(got[got.user_id == u].sort_values("rank").movie_id) == want
+
+
+def test_large_ids_train_and_come_back(spark):
+    rows = [(u + (1 << 40), -m, float(1 + (u + m) % 5)) for u in range(12) for m in range(9) if (u * m) % 4]
+    training = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    model = als.fit_als(training)
+    lists = als.top_n(model, 3).collect()
+    assert {r.user_id for r in lists} == {r[0] for r in rows} and {r.movie_id for r in lists} <= {r[1] for r in rows}
+    own, mean = als.training_rmse(model, training)
+    assert own < mean
