@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text no browser shows as text of the page.
-HIDDEN = {"head", "title", "script", "style", "template", "noscript", "textarea", "select", "svg", "math", "object",
-          "iframe", "canvas", "audio", "video"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "textarea", "select", "svg", "object",
+          "annotation", "annotation-xml", "iframe", "canvas", "audio", "video"}
 #: Elements that can stand in a head, with and without content; any other, or text, ends a head that is still open.
 HEAD_PARTS = {"title", "style", "script", "noscript", "template", "noframes"}
 HEAD_TAGS = {"html", "head", "meta", "link", "base", "basefont", "bgsound"}
@@ -30,7 +30,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that run within a line; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "ruby", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-          "time", "tt", "u", "var"}
+          "time", "tt", "u", "var", "math", "semantics", "mi", "mn", "mo", "ms", "mtext", "mrow", "mfrac", "mroot", "msqrt",
+          "msub", "msup", "msubsup", "munder", "mover", "munderover", "mstyle", "mpadded", "menclose", "mspace"}
 #: A start tag ends open elements of these names, up to the nearest of the others.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -43,11 +44,17 @@ ASIDE_WORDS = re.compile(
     r"header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|"
     r"respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)(?![a-z])")
 CONTENT_WORDS = re.compile(r"(?:^|[^a-z])(?:article|body|content|entry|main|post|story|text)(?![a-z])")
+_TITLE_PART = re.compile(r"(?:^|[^a-z])(?:entry|article|post|page)[-_]?header(?![a-z])")
 
 FRAME, APART, CONTENT = STATES = range(3)
 #: How well each state explains a part whose role is known by its name, whatever the labelled pages hold.
 KNOWN_ROLES = {"article": (0.01, 0.001, 1.0), "aside": (1e-6, 1.0, 1e-6), "aside word": (1e-6, 1.0, 1e-6),
                "header": (0.05, 1.0, 0.01), "content word": (0.3, 0.1, 1.0)}
+#: What explains an element, and which state follows which, where no labelled page tells it: text is content unless it
+#: is mostly links.
+UNTRAINED = {(0, "p"): (0.1, 0.3, 1.0), (0, "heading"): (0.1, 0.3, 1.0), (1, "no links"): (0.1, 0.3, 1.0),
+             (1, "some links"): (0.2, 0.5, 1.0), (1, "linked"): (0.3, 1.0, 0.1)}
+UNTRAINED_STEPS = ((0.4, 0.3, 0.3), (0.01, 0.98, 0.01), (0.01, 0.09, 0.9))
 #: Share that every feature and every next state gets beside what was counted.
 LEAST_SHARE, LEAST_STEP = 0.1, 0.001
 
@@ -59,6 +66,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.names, self.hints, self.parents = ["page"], [""], [-1]
         self.open = [0]
+        self.open_names: Counter = Counter()
         self.hidden: list[str] = []
         self.run: list[str] = []
         self.blocks: list[tuple[int, str]] = []
@@ -75,8 +83,23 @@ class _Tree(HTMLParser):
 
     def _close(self, depth: int) -> None:
         self._end_block()
+        self.open_names.subtract(self.names[i] for i in self.open[depth:])
         del self.open[depth:]
 
+    def _close_nearest(self, names: set[str], within: set[str] | tuple = ()) -> None:
+        """Close the innermost open element of these names, but none around one of ``within``."""
+        if any(self.open_names[name] for name in names):
+            for depth in range(len(self.open) - 1, 0, -1):
+                name = self.names[self.open[depth]]
+                if name in names:
+                    self._close(depth)
+                if name in names or name in within:
+                    break
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` is a comment up to the next ``>``, whatever it holds."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             in_head = self.hidden == ["head"]
@@ -97,18 +120,13 @@ class _Tree(HTMLParser):
         elif tag not in INLINE and tag not in VOID:
             self._end_block()
             if self.names[self.open[-1]] == "p":
-                self.open.pop()
-            ends, within = CLOSES.get(tag, ((), ()))
-            for depth in range(len(self.open) - 1, 0, -1) if ends else ():
-                name = self.names[self.open[depth]]
-                if name in ends:
-                    self._close(depth)
-                    break
-                if name in within:
-                    break
+                self._close(len(self.open) - 1)
+            if tag in CLOSES:
+                self._close_nearest(*CLOSES[tag])
             self.linked = 0
             self.parents.append(self.open[-1])
             self.open.append(len(self.names))
+            self.open_names[tag] += 1
             self.names.append(tag)
             self.hints.append(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower())
             self.links.append(0)
@@ -123,10 +141,7 @@ class _Tree(HTMLParser):
         elif tag == "a":
             self.linked = max(0, self.linked - 1)
         elif tag not in INLINE and tag not in VOID:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.names[self.open[depth]] == tag:
-                    self._close(depth)
-                    break
+            self._close_nearest({tag})
 
     def handle_data(self, data: str) -> None:
         if self.hidden == ["head"] and data.strip():
@@ -160,9 +175,25 @@ def _role(name: str, hint: str) -> str:
 
 
 def element_features(tree: _Tree) -> list[tuple[str, str]]:
-    """Role of each element, and how much of its own text is linked; empty where it tells nothing."""
-    out = []
-    for name, hint, size, linked in zip(tree.names, tree.hints, tree.sizes, tree.links):
+    """Role of each element, and how much of its own text is linked; empty where it tells nothing.
+
+    The class of a page's body, or of an element around the article, describes the page and not a part of
+    it ("has-sidebar"). The same holds inside an article for the header that holds its title.
+    """
+    out, hints, cleared = [], list(tree.hints), {0}
+    for i in range(len(hints) - 1, 0, -1):
+        if tree.names[i] in ARTICLE | {"body"}:
+            above = i if tree.names[i] == "body" else tree.parents[i]
+            while above not in cleared and above > 0:
+                hints[above] = ""
+                cleared.add(above)
+                above = tree.parents[above]
+    inside = [name in ARTICLE for name in tree.names]
+    for i in range(1, len(hints)):
+        inside[i] = inside[i] or inside[tree.parents[i]]
+        if tree.names[i] in ("h1", "h2") and inside[i] and _TITLE_PART.search(hints[tree.parents[i]]):
+            hints[tree.parents[i]] = ""
+    for name, hint, size, linked in zip(tree.names, hints, tree.sizes, tree.links):
         links = "" if not size else "linked" if linked > 0.6 * size else "some links" if linked else "no links"
         out.append((_role(name, hint), links))
     return out
@@ -187,12 +218,13 @@ class ContentModel:
             totals = [sum(n for (k, _, s), n in counts.items() if (k, s) == (kind, state)) for state in STATES]
             return tuple(counts[kind, value, s] / max(1, totals[s]) + LEAST_SHARE for s in STATES)
 
-        self.own = {(k, v): shares(k, v) for k, v, _ in counts if k < 2} | {(0, r): p for r, p in KNOWN_ROLES.items()}
+        own = {(k, v): shares(k, v) for k, v, _ in counts if k < 2} or UNTRAINED
+        self.own = own | {(0, r): p for r, p in KNOWN_ROLES.items()}
         self.follow = []
         for above in STATES:
             seen = [counts[2, str(above), s] for s in STATES]
             total = sum(seen)
-            self.follow.append(tuple(n / total + LEAST_STEP if total else 1 / 3 for n in seen))
+            self.follow.append(tuple(n / total + LEAST_STEP for n in seen) if total else UNTRAINED_STEPS[above])
 
     def marginals(self, parents: list[int], features: list[tuple[str, str]]) -> list[float]:
         """Probability of being content of each element, by messages from the leaves up and back down."""

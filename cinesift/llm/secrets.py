@@ -48,6 +48,8 @@ _CONTEXT = re.compile(r"""(?<![A-Za-z0-9])(?:password|passwd|passphrase|pwd|secr
                       r"""(?!(?:[-/.,;()]++[a-z]++){1,8}[-/.,:;()!?]*+(?:[\s"'`]|$))(?=["']?"""
                       r"""(?: (?:is|was)\b)?[ \t]{0,8}[:=]?[ \t]{0,8}["'`]?([^\s"'`]{6}))""", re.IGNORECASE | re.ASCII)
 _VALUE = re.compile(r"""[^\s"'`]*""")
+#: Ordinary words, alone or joined by hyphens ("user-defined"): prose after a credential word.
+_PROSE = re.compile(r"[^\W\d_]+(?:-[a-z]+)*")
 
 
 def _brute(char: str) -> float:
@@ -123,9 +125,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
         if end - start >= 6:
             out.append(("credential", start, end, guess_cost(text[start:end])))
     for start, end in _uncovered(_values(text, (m.start(1) for m in _CONTEXT.finditer(text))), out):
-        # An ordinary word after "password" is prose; a value mixes letters with digits or signs.
         value = text[start:end]
-        if not value.isalpha() and (cost := guess_cost(value)) >= MIN_GUESSES_LOG10:
+        if not _PROSE.fullmatch(value) and (cost := guess_cost(value)) >= MIN_GUESSES_LOG10:
             out.append(("credential", start, end, cost))
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
