@@ -52,24 +52,20 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-# Layout of the history a stream keeps: replay checks read the id ranges a batch touches, and
-# rating history is bucketed by (user, movie) so a batch reads only the buckets of its pairs.
-ID_RANGE = 1 << 20
+# Layout of the history a stream keeps: each batch's files are sorted by log_id, or rating history by a
+# bucket of (user, movie), so that Parquet skips what a later batch doesn't touch. Folders by id range or
+# bucket would make a file per task and range, and ids may be far apart.
 PAIR_BUCKETS = 64
 
 
-def log_bucket() -> Column:
-    return F.floor(F.col("log_id") / F.lit(ID_RANGE)).cast("bigint")
-
-
 def pair_bucket() -> Column:
     return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(PAIR_BUCKETS)).cast("int")
 
 
-def _write_part(df: DataFrame, path: str, batch_id: int, by: str | None = None) -> None:
-    parts = ["batch_id"] + ([by] if by else [])
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+def _write_part(df: DataFrame, path: str, batch_id: int, sort_by: str | None = None) -> None:
+    keys = ["batch_id"] + ([sort_by] if sort_by else [])
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions(*keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -154,12 +150,12 @@ class StreamConfig:
 
 def _unseen(spark: SparkSession, events: DataFrame, out: str, tables: Sequence[str], batch_id: int) -> DataFrame:
     """Events whose log_id no earlier batch wrote to ``tables``, of which only the id range of the batch is read."""
-    lo, hi = events.agg(F.min(log_bucket()), F.max(log_bucket())).first()
+    lo, hi = events.agg(F.min("log_id"), F.max("log_id")).first()
     if lo is None:
         return events
     for table in tables:
-        seen = read_batches(spark, out, table, "log_id bigint, log_bucket bigint", batch_id)
-        events = events.join(seen.where(F.col("log_bucket").between(lo, hi)).select("log_id"), "log_id", "left_anti")
+        seen = read_batches(spark, out, table, "log_id bigint", batch_id)
+        events = events.join(seen.where(F.col("log_id").between(lo, hi)).select("log_id"), "log_id", "left_anti")
     return events
 
 
@@ -169,7 +165,7 @@ def _new_accepted(spark: SparkSession, batch: DataFrame, users: DataFrame, movie
     acc = ev.accepted_events(conform(batch, SCHEMAS["action_log"]), users, movies).cache()
     new = _unseen(spark, acc, out, ["seen_ids"], batch_id).cache()
     if not new.isEmpty():
-        _write_part(new.select("log_id").withColumn("log_bucket", log_bucket()), f"{out}/seen_ids", batch_id, by="log_bucket")
+        _write_part(new.select("log_id"), f"{out}/seen_ids", batch_id, sort_by="log_id")
     acc.unpersist()
     return new
 
@@ -187,7 +183,7 @@ def _rating_history_before(spark: SparkSession, out: str, batch_id: int, new_rat
 
 def _record_ratings(out: str, batch_id: int, new_ratings: DataFrame) -> None:
     _write_part(new_ratings.select(*ev.EVENT_COLUMNS).withColumn("pair_bucket", pair_bucket()),
-                f"{out}/rating_history", batch_id, by="pair_bucket")
+                f"{out}/rating_history", batch_id, sort_by="pair_bucket")
 
 
 # --- genre weights ------------------------------------------------------------------------------
@@ -366,11 +362,11 @@ def stream_ingest(stream: DataFrame, users: DataFrame, movies: DataFrame, rating
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         validated = ev.validate_events(conform(batch, SCHEMAS["action_log"]), users, movies).cache()
-        checked = _unseen(spark, validated, out, ["log", "rejected"], batch_id).withColumn("log_bucket", log_bucket()).cache()
-        _write_part(checked.filter(~F.col("accepted")).drop("accepted"), f"{out}/rejected", batch_id, by="log_bucket")
-        accepted = checked.filter("accepted").select(*ev.EVENT_COLUMNS, "log_bucket")
-        _write_part(accepted, f"{out}/log", batch_id, by="log_bucket")
-        changes = ev.rating_history(accepted.drop("log_bucket"))
+        checked = _unseen(spark, validated, out, ["log", "rejected"], batch_id).cache()
+        _write_part(checked.filter(~F.col("accepted")).drop("accepted"), f"{out}/rejected", batch_id, sort_by="log_id")
+        accepted = checked.filter("accepted").select(*ev.EVENT_COLUMNS)
+        _write_part(accepted, f"{out}/log", batch_id, sort_by="log_id")
+        changes = ev.rating_history(accepted)
         if not changes.isEmpty():
             parts = _rating_parts(spark, out, batch_id)
             touched = _newest(parts.join(changes.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_semi"))

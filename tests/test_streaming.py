@@ -188,3 +188,13 @@ def test_stream_jobs_match_sql_at_sf001(spark, sf001):
     assert_same(streams.ingest_action_stream(spark, sf001), sf001, streams.INGEST_ACTION_STREAM_SQL)
     got = streams.stream_genre_weights(spark, sf001).drop("updated_at")
     assert_same(got, sf001, preferences.GENRE_WEIGHTS_SQL)
+
+
+@pytest.mark.parametrize("start, tables", [(ingest, ["log", "rejected"]),
+                                           (lambda spark: st.stream_genre_weights, ["seen_ids", "rating_history"])])
+def test_files_of_a_batch_do_not_grow_with_the_distance_of_its_ids(spark, start, tables):
+    # Made-up actions of 60 movies whose ids are far apart, half of them unknown.
+    events = [ev(i << 22, 1 + i % 3, 10 + i % 8, "RATING", 3, "Drama", i) for i in range(1, 61)]
+    cfg = run(spark, start(spark), [events])
+    for table in tables:
+        assert len(spark.read.parquet(f"{cfg.out}/{table}").inputFiles()) <= 8
