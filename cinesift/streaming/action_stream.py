@@ -175,10 +175,12 @@ EVENT_SCHEMA = ("log_id bigint, user_id bigint, movie_id bigint, action_type str
 
 
 def _rating_history_before(spark: SparkSession, out: str, batch_id: int, new_ratings: DataFrame) -> DataFrame:
-    """Earlier accepted RATING events of the (user, movie) buckets that ``new_ratings`` touch."""
+    """Earlier accepted RATING events of the (user, movie) pairs that ``new_ratings`` touch."""
     buckets = [r[0] for r in new_ratings.select(pair_bucket()).distinct().collect()]  # at most PAIR_BUCKETS
     stored = read_batches(spark, out, "rating_history", f"{EVENT_SCHEMA}, pair_bucket int", batch_id)
-    return stored.where(F.col("pair_bucket").isin(buckets)).select(*ev.EVENT_COLUMNS)
+    return (stored.where(F.col("pair_bucket").isin(buckets)).select(*ev.EVENT_COLUMNS)
+            .join(new_ratings.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_semi")
+            .select(*ev.EVENT_COLUMNS))
 
 
 def _record_ratings(out: str, batch_id: int, new_ratings: DataFrame) -> None:
@@ -188,24 +190,20 @@ def _record_ratings(out: str, batch_id: int, new_ratings: DataFrame) -> None:
 
 # --- genre weights ------------------------------------------------------------------------------
 
-def genre_weight_deltas(new: DataFrame, old_events: DataFrame) -> DataFrame:
-    """Change of per-(user, genre) weight caused by ``new`` accepted events, given earlier ones.
+def genre_weight_deltas(new: DataFrame, old_ratings: DataFrame) -> DataFrame:
+    """Change of per-(user, genre) weight caused by ``new`` accepted events.
 
-    CLICK and LIKE scores simply add. For RATING events, only the (user, movie) pairs the batch
-    touches are recomputed: their scores over old + new history minus their scores over the old
-    history alone. This also corrects the score of an earlier event that a late rating now
-    precedes, so the running sum equals the batch answer for any cut and arrival order.
+    ``old_ratings`` are the earlier RATING events of the (user, movie) pairs that ``new`` rates. The
+    change is the scores over old and new events minus the scores over the old ones alone. This also
+    corrects the score of an earlier event that a late rating now precedes, so the running sum equals
+    the batch answer for any cut and arrival order.
     """
-    no_prev = new.limit(0).select("log_id", F.lit(None).cast("double").alias("prev_rating"))
-    simple = ev.event_scores(new.filter(F.col("action_type") != "RATING"), no_prev)
-    new_r = new.filter(F.col("action_type") == "RATING")
-    touched = new_r.select("user_id", "movie_id").distinct()
-    old_r = old_events.filter(F.col("action_type") == "RATING").join(touched, ["user_id", "movie_id"], "left_semi")
-    after = old_r.unionByName(new_r)
-    plus = ev.scored_events(after)
-    minus = ev.scored_events(old_r).withColumn("score", -F.col("score"))
     cols = ["user_id", "genre_name", "score"]
-    return ev.genre_weights(simple.select(*cols).unionByName(plus.select(*cols)).unionByName(minus.select(*cols)))
+    if old_ratings.isEmpty():
+        return ev.genre_weights(ev.scored_events(new).select(*cols))
+    after = ev.scored_events(new.unionByName(old_ratings))
+    before = ev.scored_events(old_ratings).withColumn("score", -F.col("score"))
+    return ev.genre_weights(after.select(*cols).unionByName(before.select(*cols)))
 
 
 def weights_table(spark: SparkSession, out: str) -> DataFrame:
@@ -222,11 +220,12 @@ def stream_genre_weights(stream: DataFrame, users: DataFrame, movies: DataFrame,
         new = _new_accepted(spark, batch, users, movies, out, batch_id)
         if not new.isEmpty():
             new_r = new.filter(F.col("action_type") == "RATING")
-            old_r = _rating_history_before(spark, out, batch_id, new_r)
+            old_r = _rating_history_before(spark, out, batch_id, new_r).cache()  # read many times below
             _record_ratings(out, batch_id, new_r)
             delta = genre_weight_deltas(new, old_r).select("user_id", "genre_name", "weight")
             _write_part(delta.withColumn("updated_at", F.lit(dt.datetime.now()).cast("timestamp_ntz")), f"{out}/weights", batch_id)
             publish(spark, out, batch_id, ["seen_ids", "rating_history", "weights"])
+            old_r.unpersist()
         new.unpersist()
 
     return cfg.start(stream, handle, "genre_weights", "weights", weights_table)
@@ -271,8 +270,7 @@ def stream_rating_deltas(stream: DataFrame, users: DataFrame, movies: DataFrame,
         if not new.isEmpty():
             old = _rating_history_before(spark, out, batch_id, new)
             _record_ratings(out, batch_id, new)
-            touched = new.select("user_id", "movie_id").distinct()
-            history = old.join(touched, ["user_id", "movie_id"], "left_semi").unionByName(new.select(*ev.EVENT_COLUMNS))
+            history = old.unionByName(new.select(*ev.EVENT_COLUMNS))
             _write_part(pair_rating_state(ev.rating_history(history)), f"{out}/rating_state", batch_id)
         publish(spark, out, batch_id, ["seen_ids", "rating_history", "rating_state"])
         accepted.unpersist()

@@ -198,3 +198,12 @@ def test_files_of_a_batch_do_not_grow_with_the_distance_of_its_ids(spark, start,
     cfg = run(spark, start(spark), [events])
     for table in tables:
         assert len(spark.read.parquet(f"{cfg.out}/{table}").inputFiles()) <= 8
+
+
+def test_history_holds_only_the_pairs_that_a_batch_rates(spark):
+    # Made-up ratings of 400 pairs, far more than there are buckets.
+    events = log_df(spark, [ev(i, i, 10, "RATING", 3, "Drama", i) for i in range(400)])
+    out = streams.config(spark, "test-history").out
+    st._record_ratings(out, 0, events)
+    st.publish(spark, out, 0, ["rating_history"])
+    assert [r.user_id for r in st._rating_history_before(spark, out, 1, events.where("user_id = 7")).collect()] == [7]
