@@ -5,35 +5,82 @@ All operators take accepted events of the action log, one per ``log_id``.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.functions.columns import ntz_micros, round9
+from cinesift.functions.columns import half_up9, ntz_micros, round9
 from cinesift.operators.windows import strict_prefix_max, top_k_per_group
 
 _SECOND_US = 1_000_000
 _DAY_US = 86_400 * _SECOND_US
+# Pairs of one user's movies, about, that are counted together.
+_PAIRS = 16_000_000
 
 
 def also_liked(accepted: DataFrame, k: int = 10) -> DataFrame:
     """``movie_id, rank, other_movie_id, shared, score``: the ``k`` movies liked most often by the same users.
 
     ``score`` is the cosine of the two sets of users: shared / sqrt(users of one * users of the other).
-    Pairs of one user's movies are counted as they arise, so only the counts of pairs are shuffled.
+    Movies are dealt into blocks, and the pairs between two blocks are counted in one group. So each user's
+    movies of a block and each movie's best partners in a block are shuffled, never the far more pairs.
     """
     likes = accepted.where("action_type = 'LIKE'").select("user_id", "movie_id").distinct()
-    pairs = (likes.withColumnRenamed("movie_id", "a").join(likes.withColumnRenamed("movie_id", "b"), "user_id")
-             .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
-    users = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    scored = (pairs.join(users.toDF("a", "n_a"), "a").join(users.toDF("b", "n_b"), "b")
-              .select("a", "b", "shared", (F.col("shared") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("score")))
-    both = scored.select(F.explode(F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("other_movie_id")),
-                                           F.struct(F.col("b").alias("movie_id"), F.col("a").alias("other_movie_id")))).alias("x"),
-                         "shared", "score").select("x.*", "shared", "score")
-    ranked = top_k_per_group(both, ["movie_id"], [round9(F.col("score")).desc(), F.col("other_movie_id")], k)
+    n_pairs = likes.groupBy("user_id").count().agg(F.sum(F.col("count").cast("double") ** 2)).first()[0] or 0
+    blocks = max(1, math.ceil(math.sqrt(n_pairs / _PAIRS)))
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int")
+    parts = (likes.groupBy("user_id", block.alias("block")).agg(F.collect_list("movie_id").alias("movies"))
+             .groupBy("user_id").agg(F.collect_list(F.struct("block", "movies")).alias("parts")))
+    met = (parts.select("parts", F.explode("parts").alias("a"))
+           .select("a", F.explode(F.filter("parts", lambda b: b["block"] >= F.col("a.block"))).alias("b"))
+           .select(F.col("a.block").alias("_a"), F.col("b.block").alias("_b"), F.col("a.movies").alias("a"), F.col("b.movies").alias("b")))
+    users = (likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+             .select("movie_id", "n", block.alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other"))
+             .select(F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"), "movie_id", "n"))
+
+    def count(key: tuple[pa.Scalar, ...], lists: pa.Table, n: pa.Table) -> pa.Table:
+        return _liked_together(lists, n, key[0] == key[1], k)
+
+    best = met.groupBy("_a", "_b").cogroup(users.groupBy("_a", "_b")).applyInArrow(
+        count, "movie_id bigint, other_movie_id bigint, shared bigint, score double")
+    ranked = top_k_per_group(best, ["movie_id"], [round9(F.col("score")).desc(), F.col("other_movie_id")], k)
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "other_movie_id", "shared", "score")
 
 
+def _liked_together(lists: pa.Table, users: pa.Table, same_block: bool, k: int) -> pa.Table:
+    """Each movie's best ``k`` partners between two blocks, from every user's movies ``a`` and ``b`` of them."""
+    order = np.argsort(users["movie_id"].to_numpy())
+    movie, n = users["movie_id"].to_numpy()[order], users["n"].to_numpy()[order]
+    found = []
+    if lists.num_rows:
+        a, b = (lists[side].combine_chunks() for side in "ab")
+        (a, from_a, size_a), (b, from_b, size_b) = (
+            (np.searchsorted(movie, x.flatten().to_numpy()), x.offsets.to_numpy()[:-1] - x.offsets[0].as_py(), x.value_lengths().to_numpy())
+            for x in (a, b))
+        # Every movie of a list meets the user's whole other list.
+        width = np.repeat(size_b, size_a)
+        ends = np.cumsum(width, dtype=np.int64)
+        other = b[np.arange(ends[-1]) - np.repeat(ends - width - np.repeat(from_b, size_a), width)]
+        pair = np.repeat(a, width) * len(movie) + other
+        if same_block:
+            pair = pair[pair // len(movie) < other]
+        pair, shared = np.unique(pair, return_counts=True)
+        a, b = np.divmod(pair, len(movie))
+        score = shared / np.sqrt(n[a] * n[b])
+        rounded = half_up9(score)
+        for one, two in ((a, b), (b, a)):
+            order = np.lexsort((two, -rounded, one))
+            first = np.searchsorted(one[order], one[order])
+            best = order[np.arange(len(order)) - first < k]
+            found.append((movie[one[best]], movie[two[best]], shared[best], score[best]))
+    columns = map(np.concatenate, zip(*found)) if found else ([], [], [], [])
+    return pa.table(dict(zip(("movie_id", "other_movie_id", "shared", "score"), columns)), schema=pa.schema(
+        [("movie_id", pa.int64()), ("other_movie_id", pa.int64()), ("shared", pa.int64()), ("score", pa.float64())]))
+
+
 def clicks_on_results(results: DataFrame, accepted: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """``query_id, movie_id, clicks``: clicks of each search result by its user within the time after the search.
 
