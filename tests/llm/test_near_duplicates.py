@@ -2,6 +2,7 @@
 
 import random
 
+from cinesift.llm import near_duplicates as nd
 from cinesift.llm.near_duplicates import by_half_hashes, near_duplicates
 
 
@@ -42,3 +43,20 @@ def test_large_sets_near_the_threshold_are_compared_by_whole_hashes(spark):
     links, unsure = by_half_hashes(spark.createDataFrame(rows, "a bigint, b bigint, n_a int, n_b int, both int"))
     assert {r.a for r in links.collect()} == {3, 6}
     assert {r.a for r in unsure.collect()} == {1, 2, 5}
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_in_full(spark, monkeypatch):
+    draw, compared, verified = random.Random(7), [], nd._verified
+
+    def counted(texts, rows, pairs, width):
+        compared.append(pairs.count())
+        return verified(texts, rows, pairs, width)
+
+    monkeypatch.setattr(nd, "_verified", counted)
+    passage = " ".join(f"p{i}" for i in range(100))
+    rows = [f"{passage} " + " ".join(f"w{draw.randrange(10**6)}" for _ in range(30)) for _ in range(200)]
+    rows += [r.rsplit(" ", 3)[0] + " edited" for r in rows[:10]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {i: i if i < 200 else i - 200 for i in range(210)}
+    assert sum(compared) <= 100  # of 21,945 pairs
